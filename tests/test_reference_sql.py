@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.plans import flights, weblog
+from tarmac.plans import flights, quality, reports, weblog
 from tests.compare import assert_same
 
 CASES = [
@@ -33,3 +33,30 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
+
+
+MORE = [
+    (reports.run_crimes_by_type_and_hour, reports.CRIMES_BY_TYPE_AND_HOUR_SQL),
+    (reports.run_page_views_by_site_hour, reports.PAGE_VIEWS_BY_SITE_HOUR_SQL),
+    (reports.run_diamond_price_by_cut_color, reports.DIAMOND_PRICE_BY_CUT_COLOR_SQL),
+    (reports.run_join_group_average, reports.JOIN_GROUP_AVERAGE_SQL),
+    (reports.run_keyed_sample, reports.KEYED_SAMPLE_SQL),
+    (reports.run_train_test_split, reports.TRAIN_TEST_SPLIT_SQL),
+    (reports.run_distinct_carriers, reports.DISTINCT_CARRIERS_SQL),
+    (reports.run_drop_incomplete_rows, reports.DROP_INCOMPLETE_ROWS_SQL),
+    (reports.run_cleansing_funnel, reports.CLEANSING_FUNNEL_SQL),
+    (reports.run_describe_schema, reports.DESCRIBE_SCHEMA_SQL),
+    (reports.run_validate_page_views, reports.VALIDATE_PAGE_VIEWS_SQL),
+    (quality.run_summary_stats, quality.SUMMARY_STATS_SQL),
+    (quality.run_value_frequencies, quality.VALUE_FREQUENCIES_SQL),
+    (quality.run_missing_counts, quality.MISSING_COUNTS_SQL),
+    (quality.run_non_numeric_counts, quality.NON_NUMERIC_COUNTS_SQL),
+    (quality.run_non_numeric_values, quality.NON_NUMERIC_VALUES_SQL),
+    (quality.run_weather_profile, quality.WEATHER_PROFILE_SQL),
+    (quality.run_replace_sentinels, quality.REPLACE_SENTINELS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_reports_match_reference_sql(spark, tables, job, sql):
+    assert_same(job(spark, tables), tables, sql)

@@ -65,5 +65,11 @@ def attach_predictions(rows: DataFrame, predictions: DataFrame, features: Sequen
     """Spread one prediction per distinct feature tuple back to every row with that tuple.
 
     ``predictions`` holds each tuple once; every input row is kept exactly once.
+    The tuple is joined as one struct key: an equi-join on many separate
+    columns of one lineage makes the optimizer's constraint inference grow
+    combinatorially, while a single key plans at once.
     """
-    return rows.join(predictions, list(features), "left")
+    features = list(features)
+    extra = [c for c in predictions.columns if c not in features]
+    keyed = predictions.select(F.struct(*features).alias("__tuple"), *extra)
+    return rows.withColumn("__tuple", F.struct(*features)).join(keyed, "__tuple", "left").drop("__tuple")

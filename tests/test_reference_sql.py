@@ -1,8 +1,10 @@
-"""Each job against its reference SQL in DuckDB, over the sf0.01 tables."""
+"""Each job against its reference SQL in DuckDB, over the sf0.01 tables and the odd tables."""
+
+import os
 
 import pytest
 
-from tarmac.plans import flights, quality, reports, weblog
+from tarmac.plans import flights, modeling, quality, reports, scoring, storage, weblog
 from tests.compare import assert_same
 
 CASES = [
@@ -30,8 +32,13 @@ CASES = [
 ]
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, job, sql):
+def test_matches_reference_sql(spark, folder, job, sql):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables), tables, sql)
 
 
@@ -57,6 +64,28 @@ MORE = [
 ]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
-def test_reports_match_reference_sql(spark, tables, job, sql):
+def test_reports_match_reference_sql(spark, folder, job, sql):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, tables), tables, sql)
+
+
+EXTRA = [
+    (storage.run_write_csv_export, storage.WRITE_CSV_EXPORT_SQL),
+    (storage.run_append_table, storage.APPEND_TABLE_SQL),
+    (storage.run_register_table, storage.REGISTER_TABLE_SQL),
+    (scoring.run_prepare_scoring_input, scoring.PREPARE_SCORING_INPUT_SQL),
+    (scoring.run_attach_predictions, scoring.ATTACH_PREDICTIONS_SQL),
+    (modeling.run_index_categories, modeling.INDEX_CATEGORIES_SQL),
+    (modeling.run_one_hot_encode, modeling.ONE_HOT_ENCODE_SQL),
+    (modeling.run_model_accuracy, modeling.MODEL_ACCURACY_SQL),
+    (modeling.run_model_roc_area, modeling.MODEL_ROC_AREA_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+def test_storage_scoring_models_match_reference_sql(spark, folder, job, sql):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, tables), tables, sql)

@@ -77,11 +77,21 @@ def run_most_active_ips(spark: SparkSession, tables: str, k: int | None = None,
     out = out or work_path(spark, "most_active_ips")
     overwrite_table(counts, out)
     stored = read_table(spark, out)
-    if not stored.exceptAll(counts).isEmpty() or not counts.exceptAll(stored).isEmpty():
+    if table_checksum(stored) != table_checksum(requests_per_ip(load(spark, tables, "web_log"), k)):
         raise RuntimeError(f"table at {out} differs from the counts written to it")
     return stored.orderBy(F.col("count").desc(), F.col("ip"))
 
 
+def table_checksum(df: DataFrame) -> tuple[int, int]:
+    """Row count and the sum of 64-bit row hashes: equal multisets give equal checksums.
+
+    One aggregation with partial sums per task, so comparing two tables costs a
+    scan of each and no shuffle.
+    """
+    row = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
 def run_sampled_top_ip(spark: SparkSession, tables: str) -> DataFrame:
     return sampled_top_ip(load(spark, tables, "web_log"))
 

@@ -94,6 +94,19 @@ def delays_by(flights: DataFrame, keys: list[str]) -> DataFrame:
     return grouped.agg(F.count("*").alias("delayed_count")).orderBy(*keys)
 
 
+def delays_by_departure_hour(flights: DataFrame) -> DataFrame:
+    """Raw flights, delayed departures and their share per scheduled departure hour (rounded at minute 50).
+
+    Rows whose flag is null or not a number still count as flights; only a
+    flag reading as 1 counts as delayed. Hour is null when the scheduled time
+    is not a number.
+    """
+    agg = flights.groupBy(hhmm_round_hour("crs_dep_tm").alias("dep_hour")).agg(
+        F.count("*").alias("flights"), F.count_if(is_delayed()).alias("delayed")
+    )
+    return agg.withColumn("delay_rate", F.col("delayed") / F.col("flights")).orderBy(F.col("dep_hour").asc_nulls_first())
+
+
 # ------------------------------------------------------------------ cleansing
 
 
@@ -294,6 +307,10 @@ def run_delays_by_day_of_month(spark: SparkSession, tables: str) -> DataFrame:
     return delays_by(load(spark, tables, "flight_history"), ["month", "day_of_month"])
 
 
+def run_delays_by_departure_hour(spark: SparkSession, tables: str) -> DataFrame:
+    return delays_by_departure_hour(load(spark, tables, "flight_history"))
+
+
 def run_hhmm_ceil_hour(spark: SparkSession, tables: str) -> DataFrame:
     times = load(spark, tables, "weather_history").select("time").distinct()
     return times.select("time", hhmm_ceil_hour("time").alias("hour"))
@@ -390,6 +407,13 @@ SELECT TRY_CAST(month AS INTEGER) AS month, TRY_CAST(day_of_month AS INTEGER) AS
 FROM flight_history WHERE {_DELAYED_SQL} GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+DELAYS_BY_DEPARTURE_HOUR_SQL = f"""
+SELECT round(TRY_CAST(crs_dep_tm AS DOUBLE) / 100, 0) AS dep_hour, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE {_DELAYED_SQL}) AS delayed,
+       (COUNT(*) FILTER (WHERE {_DELAYED_SQL}))::DOUBLE / COUNT(*) AS delay_rate
+FROM flight_history GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
 HHMM_CEIL_HOUR_SQL = """
 SELECT time, CAST(ceil(TRY_CAST(time AS DOUBLE) / 100) AS BIGINT) AS hour
 FROM (SELECT DISTINCT time FROM weather_history)

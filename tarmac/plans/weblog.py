@@ -6,6 +6,7 @@ is only ever read through ``try_cast``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +73,25 @@ def run_errors_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_most_active_ips(spark: SparkSession, tables: str, k: int | None = None, out: str | None = None) -> DataFrame:
-    """Store requests per IP, read the table back, check it equals what was written, return it."""
-    counts = requests_per_ip(load(spark, tables, "web_log"), k)
-    out = out or work_path(spark, "most_active_ips")
-    overwrite_table(counts, out)
-    stored = read_table(spark, out)
-    if table_checksum(stored) != table_checksum(requests_per_ip(load(spark, tables, "web_log"), k)):
-        raise RuntimeError(f"table at {out} differs from the counts written to it")
-    return stored.orderBy(F.col("count").desc(), F.col("ip"))
+    """Store requests per IP, read the table back, check it equals what was written, return it.
+
+    The counts are computed once and kept (memory, spilling to disk) while they
+    are written and checksummed; the stored table is unsorted, and only the
+    returned result is ordered busiest first.
+    """
+    counts = load(spark, tables, "web_log").groupBy("ip").agg(F.count("*").alias("count"))
+    if k is not None:
+        counts = top_k(counts, "count", k, ["ip"])
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = out or work_path(spark, "most_active_ips")
+        overwrite_table(counts, out)
+        stored = read_table(spark, out)
+        if table_checksum(stored) != table_checksum(counts):
+            raise RuntimeError(f"table at {out} differs from the counts written to it")
+    finally:
+        counts.unpersist()
+    return top_k(stored, "count", None, ["ip"])
 
 
 def table_checksum(df: DataFrame) -> tuple[int, int]:

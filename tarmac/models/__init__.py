@@ -1,6 +1,12 @@
 """Feature encoding and the random-forest delay model (Spark MLlib)."""
 
-from tarmac.models.features import delay_pipeline, index_categories, one_hot_slots
+from tarmac.models.features import (
+    delay_pipeline,
+    encoded_features,
+    index_categories,
+    one_hot_slots,
+    persist_features,
+)
 from tarmac.models.forest import (
     accuracy,
     area_under_roc,
@@ -15,9 +21,11 @@ __all__ = [
     "area_under_roc",
     "delay_pipeline",
     "describe_forest",
+    "encoded_features",
     "feature_importances",
     "index_categories",
     "load_model",
     "one_hot_slots",
+    "persist_features",
     "save_model",
 ]

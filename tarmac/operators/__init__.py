@@ -5,7 +5,9 @@ from tarmac.operators.joins import (
     attach_predictions,
     bounded_broadcast,
     join_group_average,
+    join_observations,
     lookup_join,
+    role_join,
 )
 from tarmac.operators.profile import (
     cleansing_funnel,
@@ -36,6 +38,7 @@ __all__ = [
     "drop_incomplete_rows",
     "filter_range",
     "join_group_average",
+    "join_observations",
     "keyed_sample",
     "keyed_split",
     "lookup_join",
@@ -44,6 +47,7 @@ __all__ = [
     "non_numeric_counts",
     "non_numeric_values",
     "rename_camel_case",
+    "role_join",
     "replace_sentinels",
     "summary_stats",
     "top_k",

@@ -46,6 +46,41 @@ def lookup_join(
     return fact.join(side, cond, how).drop(*keys.keys())
 
 
+def role_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    roles: Mapping[str, str],
+    columns: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join one dimension once per role, e.g. airports as origin and as destination.
+
+    ``roles`` maps a role prefix to the fact column holding its code; each
+    dimension column ``c`` in ``columns`` arrives as ``<role>_<c>``.
+    """
+    for role, code in roles.items():
+        fact = lookup_join(fact, dim, {code: key}, {c: f"{role}_{c}" for c in columns}, how)
+    return fact
+
+
+def join_observations(fact: DataFrame, obs: DataFrame, keys: Mapping[str, str], how: str = "left") -> DataFrame:
+    """Attach every observation whose keys equal the fact's, e.g. weather in the flight's hour.
+
+    ``keys`` maps fact columns to observation columns; comparison is plain
+    equality after Spark's usual numeric widening, so null keys never match
+    and several matching observations give several rows. The strategy
+    (broadcast or shuffle) is left to the planner, since observation tables grow
+    with the data.
+    """
+    renamed = obs.select(*[F.col(c).alias(f"__o_{c}") if c in keys.values() else F.col(c) for c in obs.columns])
+    cond = None
+    for f, o in keys.items():
+        term = fact[f] == renamed[f"__o_{o}"]
+        cond = term if cond is None else cond & term
+    return fact.join(renamed, cond, how).drop(*[f"__o_{o}" for o in keys.values()])
+
+
 def join_group_average(
     df: DataFrame, keys: Sequence[str], value: str, on: Sequence[str], max_groups: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import hhmm_ceil_hour, hhmm_round_hour
 from tarmac.functions.numeric import as_number, equals_number, label_codes
 from tarmac.operators.cleanse import sentinel_value
-from tarmac.operators.joins import bounded_broadcast, lookup_join
+from tarmac.operators.joins import bounded_broadcast, join_observations, lookup_join, role_join
 from tarmac.operators.relational import drop_incomplete_rows, top_k
 from tarmac.plans.inputs import load
 from tarmac.session import work_path
@@ -150,34 +150,28 @@ def curated_flights(flights: DataFrame, weather: DataFrame, airports: DataFrame,
     """
     f = cleanse_flights(flights, dedupe=False)
     f = lookup_join(f, carriers, {"carrier_cd": "carrier_cd"}, {"carrier_indx": "carrier_indx", "carrier_nm": "carrier_nm"})
-    for role, code in (("origin", "origin_airport_cd"), ("dest", "dest_airport_cd")):
-        f = lookup_join(
-            f,
-            airports,
-            {code: "airport_cd"},
-            {
-                "airport_id": f"{role}_airport_id",
-                "airport_nm": f"{role}_airport_nm",
-                "airport_lat": f"{role}_airport_latitude",
-                "airport_long": f"{role}_airport_longitude",
-            },
-        )
-    w = cleanse_weather(weather, dedupe=False).select(
-        F.col("latitude").alias("w_lat"),
-        F.col("longitude").alias("w_lon"),
-        F.col("month").alias("w_month"),
-        F.col("day").alias("w_day"),
-        F.col("hour").alias("w_hour"),
-        *WEATHER_MARKERS.keys(),
+    airport_attrs = airports.select(
+        "airport_cd",
+        F.col("airport_id"),
+        F.col("airport_nm"),
+        F.col("airport_lat").alias("airport_latitude"),
+        F.col("airport_long").alias("airport_longitude"),
     )
-    cond = (
-        (f["origin_airport_latitude"] == w["w_lat"])
-        & (f["origin_airport_longitude"] == w["w_lon"])
-        & (f["month"] == w["w_month"])
-        & (f["day_of_month"] == w["w_day"])
-        & (f["dep_hour"] == w["w_hour"])
+    f = role_join(
+        f,
+        airport_attrs,
+        "airport_cd",
+        {"origin": "origin_airport_cd", "dest": "dest_airport_cd"},
+        ["airport_id", "airport_nm", "airport_latitude", "airport_longitude"],
     )
-    joined = f.join(w, cond, "left")
+    weather_keys = {
+        "origin_airport_latitude": "latitude",
+        "origin_airport_longitude": "longitude",
+        "month": "month",
+        "day_of_month": "day",
+        "dep_hour": "hour",
+    }
+    joined = join_observations(f, cleanse_weather(weather, dedupe=False), weather_keys)
     renamed = joined.withColumnsRenamed(
         {
             "month": "flight_month",

@@ -272,6 +272,12 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------ raw flight tables
 
 
+def convert_text_table(spark: SparkSession, src: str, dst: str, names: list[str] | None = None, sep: str = ",") -> DataFrame:
+    """Store headerless delimited text as a columnar table without typing it; columns named by position."""
+    overwrite_table(read_delimited(spark, src, sep=sep, names=names), dst)
+    return read_table(spark, dst)
+
+
 def ingest_flight_tables(
     spark: SparkSession,
     sources: Mapping[str, str],
@@ -292,7 +298,7 @@ def ingest_flight_tables(
     for name, path in sources.items():
         columns = RAW_TABLES[name]
         stored = f"{root}/{name}"
-        overwrite_table(read_delimited(spark, path, names=columns), stored)
+        convert_text_table(spark, path, stored, columns)
         register_table(spark, db, name, stored)
         rows.append((name, spark.table(f"`{db}`.`{name}`").count(), len(columns)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")

@@ -19,6 +19,7 @@ from tarmac.sources.tables import (
     write_table,
 )
 from tarmac.sources.text import read_delimited, read_lines
+from tarmac.sources.views import query_views
 
 __all__ = [
     "compact_table",
@@ -29,6 +30,7 @@ __all__ = [
     "overwrite_table",
     "read_delimited",
     "read_json",
+    "query_views",
     "read_lines",
     "read_table",
     "register_table",

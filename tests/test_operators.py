@@ -94,3 +94,30 @@ def test_bounded_broadcast_only_below_the_bound(spark, capsys):
         assert "BroadcastHashJoin" not in capsys.readouterr().out
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_query_views_sees_named_frames(spark):
+    from tarmac.sources import query_views
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(1, 10)], "k int, w int")
+    out = query_views(spark, "SELECT a.v, b.w FROM a LEFT JOIN b ON a.k = b.k ORDER BY a.v", a=a, b=b).collect()
+    assert [tuple(r) for r in out] == [("x", 10), ("y", None)]
+
+
+def test_role_join_prefixes_each_role(spark):
+    from tarmac.operators import role_join
+
+    fact = spark.createDataFrame([("A", "B"), ("B", "Z")], "o string, d string")
+    dim = spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], "cd string, nm string")
+    out = sorted(tuple(r) for r in role_join(fact, dim, "cd", {"origin": "o", "dest": "d"}, ["nm"]).collect())
+    assert out == [("A", "B", "Alpha", "Beta"), ("B", "Z", "Beta", None)]
+
+
+def test_observation_join_multiplies_matches(spark):
+    from tarmac.operators import join_observations
+
+    fact = spark.createDataFrame([("p", 9.0), ("q", 3.0)], "place string, hour double")
+    obs = spark.createDataFrame([("p", 9, 1), ("p", 9, 2), ("q", 4, 3)], "place string, hour long, reading int")
+    out = sorted((r.place, r.reading) for r in join_observations(fact, obs, {"place": "place", "hour": "hour"}).collect())
+    assert out == [("p", 1), ("p", 2), ("q", None)]

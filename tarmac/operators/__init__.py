@@ -26,7 +26,9 @@ from tarmac.operators.relational import (
     keyed_split,
     max_struct,
     rename_camel_case,
+    sample_rows,
     top_k,
+    train_test_split,
 )
 
 __all__ = [
@@ -49,8 +51,10 @@ __all__ = [
     "rename_camel_case",
     "role_join",
     "replace_sentinels",
+    "sample_rows",
     "summary_stats",
     "top_k",
+    "train_test_split",
     "validate_table",
     "value_frequencies",
 ]

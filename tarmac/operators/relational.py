@@ -35,6 +35,30 @@ def keyed_split(df: DataFrame, key: str, train_fraction: float, seed: int, col:
     )
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
+    """Bernoulli sample without replacement.
+
+    Without ``key`` Spark draws per partition, so the rows kept depend on the
+    layout; with ``key`` the draw hashes each row's key and is reproducible
+    anywhere.
+    """
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return keyed_sample(df, key, fraction, seed)
+
+
+def train_test_split(df: DataFrame, train_fraction: float, seed: int, key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Disjoint, complete training and test parts; keyed by hash when ``key`` is given."""
+    if key is None:
+        train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+        return train, test
+    labelled = keyed_split(df, key, train_fraction, seed, col="__split")
+    return (
+        labelled.filter(F.col("__split") == "train").drop("__split"),
+        labelled.filter(F.col("__split") == "test").drop("__split"),
+    )
+
+
 def top_k(df: DataFrame, by: str, k: int | None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``by``, ties broken by ``tiebreak`` ascending; all rows when k is None."""
     ordered = df.orderBy(F.col(by).desc(), *[F.col(c).asc() for c in tiebreak])

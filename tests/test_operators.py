@@ -121,3 +121,18 @@ def test_observation_join_multiplies_matches(spark):
     obs = spark.createDataFrame([("p", 9, 1), ("p", 9, 2), ("q", 4, 3)], "place string, hour long, reading int")
     out = sorted((r.place, r.reading) for r in join_observations(fact, obs, {"place": "place", "hour": "hour"}).collect())
     assert out == [("p", 1), ("p", 2), ("q", None)]
+
+
+def test_splits_are_disjoint_and_complete(spark):
+    from tarmac.operators import sample_rows, train_test_split
+
+    df = spark.range(2000).withColumn("k", F.col("id").cast("string"))
+    for key in (None, "k"):
+        train, test = train_test_split(df, 0.75, 1234, key)
+        ids_train = {r.id for r in train.collect()}
+        ids_test = {r.id for r in test.collect()}
+        assert not ids_train & ids_test and len(ids_train | ids_test) == 2000
+        assert 1300 < len(ids_train) < 1700
+    keyed = {r.id for r in sample_rows(df, 0.3, 3, "k").collect()}
+    assert keyed == {r.id for r in sample_rows(df.repartition(7), 0.3, 3, "k").collect()}
+    assert 450 < len(keyed) < 750

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 from tarmac.operators.relational import max_struct, rename_camel_case
 from tarmac.plans.flights import RAW_TABLES
 from tarmac.plans.reports import CRIME_TIME_FORMAT, PAGE_VIEW_COLUMNS, type_page_views
-from tarmac.sources.json import json_fields_as_text, read_json, split_corrupt_records
+from tarmac.sources.json import CORRUPT, json_fields_as_text, read_json, split_corrupt_records
 from tarmac.sources.tables import (
     create_database,
     data_files,
@@ -191,9 +191,9 @@ def sms_leaves(spark: SparkSession, path: str) -> DataFrame:
 
 
 def phone_corrupt_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(corrupt lines with file name and text, good records under the typed category schema)."""
+    """(corrupt lines as ``file_name, corrupt_record``, good records under the typed category schema)."""
     good, bad = split_corrupt_records(_lines(spark, path), PHONE_STRUCT_SCHEMA, keep=["file_name"])
-    return bad, good
+    return bad.withColumnRenamed(CORRUPT, "corrupt_record"), good
 
 
 def greatest_location(spark: SparkSession, path: str) -> DataFrame:

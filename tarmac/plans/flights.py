@@ -282,35 +282,43 @@ def _raw(spark: SparkSession, tables: str):
 
 
 def run_top_delayed_carriers(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten carriers with the most delayed departures in the raw history."""
     return top_delayed_carriers(load(spark, tables, "flight_history"))
 
 
 def run_delayed_vs_on_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw flights per stored delay flag, labelled delayed or on-time."""
     return delayed_vs_on_time(load(spark, tables, "flight_history"))
 
 
 def run_delays_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Delayed departures per month in the raw history."""
     return delays_by(load(spark, tables, "flight_history"), ["month"])
 
 
 def run_delays_by_weekday(spark: SparkSession, tables: str) -> DataFrame:
+    """Delayed departures per month and day of week in the raw history."""
     return delays_by(load(spark, tables, "flight_history"), ["month", "day_of_week"])
 
 
 def run_delays_by_day_of_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Delayed departures per month and day of month in the raw history."""
     return delays_by(load(spark, tables, "flight_history"), ["month", "day_of_month"])
 
 
 def run_delays_by_departure_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Flights, delayed departures and delay share per scheduled departure hour."""
     return delays_by_departure_hour(load(spark, tables, "flight_history"))
 
 
 def run_hhmm_ceil_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Each weather clock text with its hour rounded up."""
     times = load(spark, tables, "weather_history").select("time").distinct()
     return times.select("time", hhmm_ceil_hour("time").alias("hour"))
 
 
 def run_hhmm_round_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Each scheduled departure text with its hour rounded at minute 50."""
     times = load(spark, tables, "flight_history").select("crs_dep_tm").distinct()
     return times.select("crs_dep_tm", hhmm_round_hour("crs_dep_tm").alias("dep_hour"))
 
@@ -349,23 +357,28 @@ def run_feature_table(spark: SparkSession, tables: str, out: str | None = None)
 
 
 def run_flight_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row quality profile of the raw flight table."""
     flights, _, airports, carriers = _raw(spark, tables)
     return flight_profile(flights, airports, carriers)
 
 
 def run_delay_rate_by_origin(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay share per origin airport of the curated table, busiest first."""
     return delay_rate_by_origin(curated_from_tables(spark, tables))
 
 
 def run_delay_rate_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay share per departure hour and carrier of the curated table."""
     return delay_rate_by_hour(curated_from_tables(spark, tables))
 
 
 def run_weather_match_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of curated flights per origin airport that found weather."""
     return weather_match_rate(curated_from_tables(spark, tables))
 
 
 def run_delay_quantiles_by_carrier(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 90th percentile of departure delay per carrier."""
     return delay_quantiles_by_carrier(load(spark, tables, "flight_history"))
 
 

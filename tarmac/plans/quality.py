@@ -23,30 +23,37 @@ PROFILE_COLUMNS = ["wind_speed", "sea_level_pressure", "hourly_precip", "time"]
 
 
 def run_summary_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, deviation, min and max of four weather text columns."""
     return summary_stats(load(spark, tables, "weather_history"), SUMMARY_COLUMNS)
 
 
 def run_value_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per value of three weather columns, null included."""
     return value_frequencies(load(spark, tables, "weather_history"), FREQUENCY_COLUMNS)
 
 
 def run_missing_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Nulls and blanks per column of the raw flight table."""
     return missing_counts(load(spark, tables, "flight_history"))
 
 
 def run_non_numeric_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Weather measures per column that are not decimal(5,3) numbers."""
     return non_numeric_counts(load(spark, tables, "weather_history"), MEASURES, MEASURE_TYPE)
 
 
 def run_non_numeric_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct non-numeric weather measure values with their counts."""
     return non_numeric_values(load(spark, tables, "weather_history"), MEASURES, MEASURE_TYPE)
 
 
 def run_weather_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """One-scan quality profile of four weather columns."""
     return column_quality(load(spark, tables, "weather_history"), PROFILE_COLUMNS)
 
 
 def run_replace_sentinels(spark: SparkSession, tables: str) -> DataFrame:
+    """Weather measures raw and with markers replaced, side by side."""
     weather = load(spark, tables, "weather_history")
     cleaned = replace_sentinels(weather, WEATHER_MARKERS, MEASURE_TYPE, raw_suffix="_raw")
     return cleaned.select(*[c for m in MEASURES for c in (f"{m}_raw", m)])

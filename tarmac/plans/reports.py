@@ -71,50 +71,62 @@ def camel_case_report(spark: SparkSession, columns: list[str]) -> DataFrame:
 
 
 def run_crimes_by_type_and_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Crime reports, arrests and arrest share per type and hour."""
     return crimes_by_type_and_hour(load(spark, tables, "crime_reports"))
 
 
 def run_page_views_by_site_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Page-view requests per site and hour."""
     return page_views_by_site_hour(load(spark, tables, "page_views"))
 
 
 def run_diamond_price_by_cut_color(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean price and count of diamonds per cut and color."""
     return diamond_price_by_cut_color(load(spark, tables, "diamonds"))
 
 
 def run_join_group_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Each diamond with the mean price of every cut of its color."""
     return diamond_color_averages(load(spark, tables, "diamonds"))
 
 
 def run_keyed_sample(spark: SparkSession, tables: str, fraction: float = 0.3, seed: int = 3) -> DataFrame:
+    """Reproducible 30% keyed sample of the crime reports."""
     return keyed_sample(load(spark, tables, "crime_reports"), "id", fraction, seed).select("id", "primary_type")
 
 
 def run_train_test_split(spark: SparkSession, tables: str, train: float = 0.75, seed: int = 1234) -> DataFrame:
+    """Keyed 75/25 train/test label per crime report."""
     return keyed_split(load(spark, tables, "crime_reports").select("id"), "id", train, seed)
 
 
 def run_camel_case_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Camel-case names of the crime-report columns."""
     return camel_case_report(spark, load(spark, tables, "crime_reports").columns)
 
 
 def run_distinct_carriers(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct carrier codes of the scoring batch."""
     return load(spark, tables, "scoring_batch").select("Carrier").distinct()
 
 
 def run_drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Scoring-batch rows without null or NaN values."""
     return drop_incomplete_rows(load(spark, tables, "scoring_batch"))
 
 
 def run_cleansing_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Total, distinct and complete distinct rows of the scoring batch."""
     return cleansing_funnel(load(spark, tables, "scoring_batch"))
 
 
 def run_describe_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Column names and types of the scoring batch."""
     return describe_schema(spark, load(spark, tables, "scoring_batch").schema)
 
 
 def run_validate_page_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Pass/fail checks on the page-view table."""
     return validate_table(
         load(spark, tables, "page_views"),
         1,

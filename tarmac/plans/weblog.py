@@ -69,6 +69,7 @@ def run_server_errors(spark: SparkSession, tables: str, out: str | None = None)
 
 
 def run_errors_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Server errors of the web log per hour of day."""
     return errors_by_hour(load(spark, tables, "web_log"))
 
 
@@ -105,18 +106,22 @@ def table_checksum(df: DataFrame) -> tuple[int, int]:
 
 
 def run_sampled_top_ip(spark: SparkSession, tables: str) -> DataFrame:
+    """Busiest IP of a 30% sample of the web log."""
     return sampled_top_ip(load(spark, tables, "web_log"))
 
 
 def run_distinct_ips_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests and approximate distinct IPs per log date."""
     return distinct_ips_per_day(load(spark, tables, "web_log"))
 
 
 def run_client_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Web-log requests with a 4xx code: ip, code, extention."""
     return client_errors(load(spark, tables, "web_log"))
 
 
 def run_clock_hours(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct web-log time text with its hour of day."""
     return clock_hours(load(spark, tables, "web_log"))
 
 

@@ -50,18 +50,31 @@ def read_feed_stream(spark: SparkSession, src: str, max_files_per_trigger: int |
     )
 
 
-def ingest_flight_feed(spark: SparkSession, src: str, dst: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Append the rows of newly arrived files to the columnar table at ``dst``, each file once."""
+def ingest_flight_feed(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
+    """Append the rows of newly arrived files to the columnar table at ``dst``, each file once.
+
+    By default it takes what has arrived and stops. With ``every`` (for
+    example ``"1 minute"``) it keeps running with that processing-time trigger
+    and the running query is returned.
+    """
     rows = read_feed_stream(spark, src, max_files_per_trigger).select(*FEED_COLUMNS)
-    query = (
+    writer = (
         rows.writeStream.format("parquet")
         .option("path", dst)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def _complete_to_table(agg: DataFrame, dst: str, checkpoint: str) -> None:

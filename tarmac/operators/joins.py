@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest dimension, in rows, that is shipped whole to every task. Dimensions
+#: here are a few narrow text columns, so this bounds a broadcast to tens of MB.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -109,10 +109,19 @@ def read_crime_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def load_crime_table(spark: SparkSession, src: str, dst: str, num_files: int = 4) -> DataFrame:
-    """Load crime files, camel-case the column names, store ``num_files`` files at ``dst``, return the table."""
+def input_files_for(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Output files for rewriting the input at ``path``: one per ``target_bytes`` of it, at least one."""
+    total = data_files(spark, path).agg(F.sum("length")).first()[0] or 0
+    return files_for_bytes(total, target_bytes)
+
+
+def load_crime_table(spark: SparkSession, src: str, dst: str, num_files: int | None = None) -> DataFrame:
+    """Load crime files, camel-case the column names, store them at ``dst``, return the stored table.
+
+    ``num_files`` output files, or one per 128 MiB of input. Reruns overwrite.
+    """
     typed = rename_camel_case(read_crime_file(spark, src))
-    write_repartitioned(typed, dst, num_files)
+    write_repartitioned(typed, dst, num_files or input_files_for(spark, src))
     return read_table(spark, dst)
 
 
@@ -224,7 +233,7 @@ def apply_schemas_job(
     for name, path, schema in (("zips", zips_path, ZIP_SCHEMA), ("smartphone_logs", logs_path, PHONE_TEXT_SCHEMA)):
         lines = _lines(spark, path)
         good, bad = split_corrupt_records(lines, schema, keep=["file_name"])
-        n = num_files or files_for_bytes(data_files(spark, path).agg(F.sum("length")).first()[0] or 0, target_bytes)
+        n = num_files or input_files_for(spark, path, target_bytes)
         write_repartitioned(good.drop("file_name"), f"{out_root}/{name}", n)
         overwrite_table(bad, f"{out_root}/{name}_corrupt")
         register_table(spark, db, name, f"{out_root}/{name}")

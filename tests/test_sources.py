@@ -99,3 +99,16 @@ def test_create_refuses_existing_table_then_appends(spark, scratch):
     assert sorted(r.id for r in out.collect()) == [0, 1, 2, 3, 4]
     with pytest.raises(AnalysisException):
         spark.range(1).write.mode("errorifexists").parquet(path)
+
+
+def test_register_twice_then_drop_keeps_files(spark, scratch):
+    from tarmac.sources import list_tables, register_table
+
+    path = os.path.join(scratch, "airports")
+    spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], "cd string, nm string").write.parquet(path)
+    register_table(spark, "tarmac_test_db", "airports", path)
+    register_table(spark, "tarmac_test_db", "airports", path)
+    assert spark.table("tarmac_test_db.airports").count() == 2
+    assert [r.table_name for r in list_tables(spark, "tarmac_test_db").collect()] == ["airports"]
+    spark.sql("DROP TABLE tarmac_test_db.airports")
+    assert spark.read.parquet(path).count() == 2

@@ -65,7 +65,13 @@ def role_join(
     return fact
 
 
-def join_observations(fact: DataFrame, obs: DataFrame, keys: Mapping[str, str], how: str = "left") -> DataFrame:
+def join_observations(
+    fact: DataFrame,
+    obs: DataFrame,
+    keys: Mapping[str, str],
+    how: str = "left",
+    within: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Attach every observation whose keys equal the fact's, e.g. weather in the flight's hour.
 
     ``keys`` maps fact columns to observation columns; comparison is plain
@@ -73,13 +79,25 @@ def join_observations(fact: DataFrame, obs: DataFrame, keys: Mapping[str, str],
     and several matching observations give several rows. The strategy
     (broadcast or shuffle) is left to the planner, since observation tables grow
     with the data.
+
+    ``within`` maps further fact columns to observation columns holding whole
+    numbers (such as hours) that must also be equal, but are matched inside
+    each group of ``keys`` instead of being join keys: ``|a - b| < 0.5`` is
+    equality for whole numbers, and the planner does not turn it into a
+    partitioning key. The join output then stays partitioned by ``keys``
+    alone, so a later aggregation over columns that include them needs no
+    second shuffle.
     """
-    renamed = obs.select(*[F.col(c).alias(f"__o_{c}") if c in keys.values() else F.col(c) for c in obs.columns])
+    within = dict(within or {})
+    matched = list(keys.values()) + list(within.values())
+    renamed = obs.select(*[F.col(c).alias(f"__o_{c}") if c in matched else F.col(c) for c in obs.columns])
     cond = None
     for f, o in keys.items():
         term = fact[f] == renamed[f"__o_{o}"]
         cond = term if cond is None else cond & term
-    return fact.join(renamed, cond, how).drop(*[f"__o_{o}" for o in keys.values()])
+    for f, o in within.items():
+        cond = cond & (F.abs(fact[f] - renamed[f"__o_{o}"]) < F.lit(0.5))
+    return fact.join(renamed, cond, how).drop(*[f"__o_{o}" for o in matched])
 
 
 def join_group_average(

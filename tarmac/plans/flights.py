@@ -146,7 +146,10 @@ def curated_flights(flights: DataFrame, weather: DataFrame, airports: DataFrame,
     hour, so several readings in one hour give several rows. The final
     ``distinct`` also removes what deduplicating flights and weather first
     would, because every column of those tuples is carried into the output;
-    doing it once saves two shuffles.
+    doing it once saves two shuffles. Weather is keyed by place and day, with
+    the hour matched inside each place-day: when the join shuffles (weather
+    too big to broadcast), its output is already partitioned by output
+    columns, so the ``distinct`` runs without another shuffle.
     """
     f = cleanse_flights(flights, dedupe=False)
     f = lookup_join(f, carriers, {"carrier_cd": "carrier_cd"}, {"carrier_indx": "carrier_indx", "carrier_nm": "carrier_nm"})
@@ -164,14 +167,13 @@ def curated_flights(flights: DataFrame, weather: DataFrame, airports: DataFrame,
         {"origin": "origin_airport_cd", "dest": "dest_airport_cd"},
         ["airport_id", "airport_nm", "airport_latitude", "airport_longitude"],
     )
-    weather_keys = {
+    place_and_day = {
         "origin_airport_latitude": "latitude",
         "origin_airport_longitude": "longitude",
         "month": "month",
         "day_of_month": "day",
-        "dep_hour": "hour",
     }
-    joined = join_observations(f, cleanse_weather(weather, dedupe=False), weather_keys)
+    joined = join_observations(f, cleanse_weather(weather, dedupe=False), place_and_day, within={"dep_hour": "hour"})
     renamed = joined.withColumnsRenamed(
         {
             "month": "flight_month",

@@ -55,3 +55,20 @@ def test_profiles_scan_once(spark, tables, job, capsys):
 def test_top_k_keeps_sort_and_limit_together(spark, tables, capsys):
     text = plan(flights.run_top_delayed_carriers(spark, tables), capsys)
     assert "TakeOrderedAndProject" in text
+
+
+def test_curated_table_same_with_shuffle_join(spark, tables, capsys):
+    """At scale the weather side is too big to broadcast; the shuffle plan must give the same rows."""
+    from tests.compare import assert_same
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = flights.curated_from_tables(spark, tables)
+        text = plan(df, capsys)
+        assert "SortMergeJoin LeftOuter" in text
+        # One exchange per join side; the final distinct reuses the join's partitioning.
+        assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
+        assert_same(df, tables, flights.CURATED_FLIGHTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

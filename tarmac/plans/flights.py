@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tarmac.functions.clock import hhmm_ceil_hour, hhmm_round_hour
 from tarmac.functions.numeric import as_number, equals_number, label_codes
 from tarmac.operators.cleanse import sentinel_value
-from tarmac.operators.joins import bounded_broadcast, join_observations, lookup_join, role_join
+from tarmac.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    bounded_broadcast,
+    join_observations,
+    lookup_join,
+    role_join,
+)
 from tarmac.operators.relational import drop_incomplete_rows, top_k
 from tarmac.plans.inputs import load
 from tarmac.session import work_path
@@ -138,7 +144,13 @@ def cleanse_flights(flights: DataFrame, dedupe: bool = True) -> DataFrame:
     return out.distinct() if dedupe else out
 
 
-def curated_flights(flights: DataFrame, weather: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+def curated_flights(
+    flights: DataFrame,
+    weather: DataFrame,
+    airports: DataFrame,
+    carriers: DataFrame,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """The modelling table: cleansed flights with carrier, both airports and origin weather.
 
     Carrier and airport lookups are left joins against broadcast dimensions.
@@ -146,10 +158,12 @@ def curated_flights(flights: DataFrame, weather: DataFrame, airports: DataFrame,
     hour, so several readings in one hour give several rows. The final
     ``distinct`` also removes what deduplicating flights and weather first
     would, because every column of those tuples is carried into the output;
-    doing it once saves two shuffles. Weather is keyed by place and day, with
-    the hour matched inside each place-day: when the join shuffles (weather
-    too big to broadcast), its output is already partitioned by output
-    columns, so the ``distinct`` runs without another shuffle.
+    doing it once saves two shuffles.
+
+    Weather up to ``max_broadcast_rows`` rows is broadcast and joined on all
+    five keys. Beyond that it is shuffled and keyed by place and day, with the
+    hour matched inside each place-day: the join output is then partitioned
+    by output columns, so the ``distinct`` runs without another shuffle.
     """
     f = cleanse_flights(flights, dedupe=False)
     f = lookup_join(f, carriers, {"carrier_cd": "carrier_cd"}, {"carrier_indx": "carrier_indx", "carrier_nm": "carrier_nm"})
@@ -173,7 +187,11 @@ def curated_flights(flights: DataFrame, weather: DataFrame, airports: DataFrame,
         "month": "month",
         "day_of_month": "day",
     }
-    joined = join_observations(f, cleanse_weather(weather, dedupe=False), place_and_day, within={"dep_hour": "hour"})
+    readings = cleanse_weather(weather, dedupe=False)
+    if weather.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        joined = join_observations(f, F.broadcast(readings), {**place_and_day, "dep_hour": "hour"})
+    else:
+        joined = join_observations(f, readings, place_and_day, within={"dep_hour": "hour"})
     renamed = joined.withColumnsRenamed(
         {
             "month": "flight_month",

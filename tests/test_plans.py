@@ -40,7 +40,8 @@ def test_no_python_evaluation(spark, tables, job, capsys):
 
 def test_curated_dimensions_broadcast_and_one_shuffle(spark, tables, capsys):
     text = plan(flights.curated_from_tables(spark, tables), capsys)
-    assert text.count("BroadcastHashJoin LeftOuter") >= 3
+    assert text.count("BroadcastHashJoin LeftOuter") == 4
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
     assert "PushedFilters: [IsNotNull(dep_delay_15)]" in text
     flight_scan = re.search(r"Scan parquet .*?flight_history.parquet.*?ReadSchema: (struct<[^\n]*>)", text, re.S).group(1)
     assert "arr_delay" not in flight_scan and "cancelled" not in flight_scan
@@ -59,12 +60,14 @@ def test_top_k_keeps_sort_and_limit_together(spark, tables, capsys):
 
 def test_curated_table_same_with_shuffle_join(spark, tables, capsys):
     """At scale the weather side is too big to broadcast; the shuffle plan must give the same rows."""
+    from tarmac.plans.inputs import load
     from tests.compare import assert_same
 
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = flights.curated_from_tables(spark, tables)
+        names = ["flight_history", "weather_history", "airport_master", "carrier_master"]
+        df = flights.curated_flights(*[load(spark, tables, n) for n in names], max_broadcast_rows=0)
         text = plan(df, capsys)
         assert "SortMergeJoin LeftOuter" in text
         # One exchange per join side; the final distinct reuses the join's partitioning.

@@ -64,3 +64,8 @@ def test_keyed_bucket_matches_md5(spark):
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id long").select(keyed_bucket("id", 3)).collect()]
     want = [int(hashlib.md5(f"3:{i}".encode()).hexdigest()[:8], 16) for i in ids]
     assert got == want
+
+
+def test_hour_of_day_shifts_into_a_zone(spark):
+    got = column(spark, ["05:30:00", "3:15"], lambda c: hour_of_day(c, "America/New_York"))
+    assert got == [0, 22]

@@ -112,3 +112,18 @@ def test_register_twice_then_drop_keeps_files(spark, scratch):
     assert [r.table_name for r in list_tables(spark, "tarmac_test_db").collect()] == ["airports"]
     spark.sql("DROP TABLE tarmac_test_db.airports")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_inferred_zip_fields_widen_text_numbers(spark, scratch):
+    from tarmac.plans.ingest import inferred_field_counts
+
+    # Made-up ZIP records for the test; one population is written as text, one line is cut off.
+    lines = [json.dumps({"_id": "1", "city": "A", "loc": [1.5, 2.5], "pop": 5}),
+             json.dumps({"_id": "2", "city": "B", "pop": "7", "county": "C"}),
+             '{"_id": "3", "city": "D", "lo']
+    write(os.path.join(scratch, "z.json"), lines)
+    got = {r.field: (r.data_type, r.non_null) for r in inferred_field_counts(spark, scratch).collect()}
+    assert got == {
+        "_corrupt_record": ("string", 1), "_id": ("string", 2), "city": ("string", 2),
+        "county": ("string", 1), "loc": ("array<double>", 1), "pop": ("string", 2),
+    }

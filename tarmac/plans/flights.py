@@ -150,6 +150,7 @@ def curated_flights(
     airports: DataFrame,
     carriers: DataFrame,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    dedupe: bool = True,
 ) -> DataFrame:
     """The modelling table: cleansed flights with carrier, both airports and origin weather.
 
@@ -200,11 +201,16 @@ def curated_flights(
             "dep_hour": "flight_dep_hour",
         }
     )
-    return renamed.select(*CURATED_COLUMNS).distinct()
+    out = renamed.select(*CURATED_COLUMNS)
+    return out.distinct() if dedupe else out
 
 
 def feature_table(curated: DataFrame) -> DataFrame:
-    """The label and ten features as doubles; complete rows only, one per distinct tuple."""
+    """The label and ten features as doubles; complete rows only, one per distinct tuple.
+
+    ``curated`` may come without its own final ``distinct``: repeated curated
+    rows give repeated feature tuples, which this ``distinct`` removes anyway.
+    """
     typed = curated.select(*[as_number(c).alias(c) for c in [LABEL, *FEATURES]])
     return drop_incomplete_rows(typed).distinct()
 
@@ -366,14 +372,14 @@ def run_curated_flights(spark: SparkSession, tables: str, out: str | None = None
     return _store(spark, curated_flights(*_raw(spark, tables)), "flight_delays_curated", out, db)
 
 
-def curated_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+def curated_from_tables(spark: SparkSession, tables: str, dedupe: bool = True) -> DataFrame:
     """The curated modelling table, computed without storing it."""
-    return curated_flights(*_raw(spark, tables))
+    return curated_flights(*_raw(spark, tables), dedupe=dedupe)
 
 
 def run_feature_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Store the model's feature table and return it as stored."""
-    return _store(spark, feature_table(curated_from_tables(spark, tables)), "flight_features", out, None)
+    return _store(spark, feature_table(curated_from_tables(spark, tables, dedupe=False)), "flight_features", out, None)
 
 
 def run_flight_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -152,7 +152,7 @@ FROM crime_reports GROUP BY 1, 2
 """
 
 PAGE_VIEWS_BY_SITE_HOUR_SQL = """
-SELECT site, date_trunc('hour', try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S')) AS hour,
+SELECT site, timezone('UTC', date_trunc('hour', try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S'))) AS hour,
        CAST(SUM(TRY_CAST(requests AS INTEGER)) AS BIGINT) AS total_requests, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE TRY_CAST(requests AS INTEGER) IS NULL) AS bad_rows
 FROM page_views GROUP BY 1, 2

@@ -38,6 +38,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.9g}")
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     return v

@@ -278,6 +278,16 @@ def delay_rate_by_hour(curated: DataFrame) -> DataFrame:
     return agg.withColumn("delay_rate", F.col("delayed") / F.col("flights"))
 
 
+def delay_rate_by_route(curated: DataFrame) -> DataFrame:
+    """Rows, delayed rows and their share per (origin, destination) code pair, busiest first."""
+    agg = curated.groupBy("origin_airport_cd", "dest_airport_cd").agg(
+        F.count("*").alias("flights"), F.count_if(is_delayed()).alias("delayed")
+    )
+    return agg.withColumn("delay_rate", F.col("delayed") / F.col("flights")).orderBy(
+        F.col("flights").desc(), "origin_airport_cd", "dest_airport_cd"
+    )
+
+
 def weather_match_rate(curated: DataFrame) -> DataFrame:
     """Share of curated rows per origin airport that found any origin weather."""
     has_weather = F.col("wind_speed").isNotNull() | F.col("sea_level_pressure").isNotNull() | F.col("hourly_precip").isNotNull()
@@ -398,6 +408,11 @@ def run_delay_rate_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     return delay_rate_by_hour(curated_from_tables(spark, tables))
 
 
+def run_delay_rate_by_route(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay share per origin-destination route of the curated table, busiest first."""
+    return delay_rate_by_route(curated_from_tables(spark, tables))
+
+
 def run_weather_match_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Share of curated flights per origin airport that found weather."""
     return weather_match_rate(curated_from_tables(spark, tables))
@@ -535,6 +550,14 @@ SELECT flight_dep_hour, carrier_cd, MIN(carrier_nm) AS carrier_nm, COUNT(*) AS f
 FROM ({CURATED_FLIGHTS_SQL}) GROUP BY flight_dep_hour, carrier_cd
 """
 
+DELAY_RATE_BY_ROUTE_SQL = f"""
+SELECT origin_airport_cd, dest_airport_cd, COUNT(*) AS flights,
+       COUNT(*) FILTER (WHERE {_CURATED_DELAY_SQL}) AS delayed,
+       (COUNT(*) FILTER (WHERE {_CURATED_DELAY_SQL}))::DOUBLE / COUNT(*) AS delay_rate
+FROM ({CURATED_FLIGHTS_SQL}) GROUP BY origin_airport_cd, dest_airport_cd
+ORDER BY flights DESC, origin_airport_cd, dest_airport_cd
+"""
+
 WEATHER_MATCH_RATE_SQL = f"""
 SELECT origin_airport_cd, COUNT(*) AS rows,
   COUNT(*) FILTER (WHERE wind_speed IS NOT NULL OR sea_level_pressure IS NOT NULL OR hourly_precip IS NOT NULL) AS with_weather,

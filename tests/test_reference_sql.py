@@ -30,6 +30,7 @@ CASES = [
     (flights.run_delay_rate_by_origin, flights.DELAY_RATE_BY_ORIGIN_SQL),
     (flights.run_delay_rate_by_hour, flights.DELAY_RATE_BY_HOUR_SQL),
     (flights.run_weather_match_rate, flights.WEATHER_MATCH_RATE_SQL),
+    (flights.run_delay_rate_by_route, flights.DELAY_RATE_BY_ROUTE_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,7 +28,14 @@ from pyspark.sql.types import (
 from tarmac.operators.relational import max_struct, rename_camel_case
 from tarmac.plans.flights import RAW_TABLES
 from tarmac.plans.reports import CRIME_TIME_FORMAT, PAGE_VIEW_COLUMNS, type_page_views
-from tarmac.sources.json import CORRUPT, json_fields_as_text, read_json, split_corrupt_records
+from tarmac.sources.json import (
+    CORRUPT,
+    good_and_bad,
+    json_fields_as_text,
+    parse_lines,
+    read_json,
+    split_corrupt_records,
+)
 from tarmac.sources.tables import (
     create_database,
     data_files,
@@ -231,16 +239,22 @@ def apply_schemas_job(
     out_root = out_root.rstrip("/")
     rows = []
     for name, path, schema in (("zips", zips_path, ZIP_SCHEMA), ("smartphone_logs", logs_path, PHONE_TEXT_SCHEMA)):
-        lines = _lines(spark, path)
-        good, bad = split_corrupt_records(lines, schema, keep=["file_name"])
         n = num_files or input_files_for(spark, path, target_bytes)
-        write_repartitioned(good.drop("file_name"), f"{out_root}/{name}", n)
-        overwrite_table(bad, f"{out_root}/{name}_corrupt")
+        # Parse once: both outputs and the line count read the parsed lines from executor
+        # disk (recomputed from the files if an executor is lost), not the JSON again.
+        parsed = parse_lines(_lines(spark, path), schema, keep=["file_name"]).persist(StorageLevel.DISK_ONLY)
+        try:
+            good, bad = good_and_bad(parsed, schema, keep=["file_name"])
+            write_repartitioned(good.drop("file_name"), f"{out_root}/{name}", n)
+            overwrite_table(bad, f"{out_root}/{name}_corrupt")
+            input_lines = parsed.count()
+        finally:
+            parsed.unpersist()
         register_table(spark, db, name, f"{out_root}/{name}")
         rows.append(
             (
                 name,
-                lines.count(),
+                input_lines,
                 read_table(spark, f"{out_root}/{name}").count(),
                 read_table(spark, f"{out_root}/{name}_corrupt").count(),
             )

@@ -43,6 +43,22 @@ def parse_json_lines(lines: DataFrame, schema: StructType, text_col: str = "valu
     return F.from_json(F.col(text_col), full, options)
 
 
+def parse_lines(lines: DataFrame, schema: StructType, text_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Each line with its parsed record and a ``__bad`` flag; input to :func:`good_and_bad`.
+
+    A line is bad when the parser flags it or yields no object at all.
+    """
+    parsed = lines.select(*keep, F.col(text_col).alias("__line"), parse_json_lines(lines, schema, text_col).alias("__rec"))
+    return parsed.withColumn("__bad", F.col("__rec").isNull() | F.col(f"__rec.{CORRUPT}").isNotNull())
+
+
+def good_and_bad(parsed: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(good rows under ``schema``, bad lines as ``_corrupt_record`` text) from :func:`parse_lines`."""
+    good = parsed.filter(~F.col("__bad")).select(*keep, *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields])
+    bad = parsed.filter(F.col("__bad")).select(*keep, F.col("__line").alias(CORRUPT))
+    return good, bad
+
+
 def split_corrupt_records(
     lines: DataFrame,
     schema: StructType,
@@ -56,11 +72,7 @@ def split_corrupt_records(
     flags it or yields no object at all. Good and corrupt rows add up to the
     input lines.
     """
-    parsed = lines.select(*keep, F.col(text_col).alias("__line"), parse_json_lines(lines, schema, text_col).alias("__rec"))
-    is_bad = F.col("__rec").isNull() | F.col(f"__rec.{CORRUPT}").isNotNull()
-    good = parsed.filter(~is_bad).select(*keep, *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields])
-    bad = parsed.filter(is_bad).select(*keep, F.col("__line").alias(CORRUPT))
-    return good, bad
+    return good_and_bad(parse_lines(lines, schema, text_col, keep), schema, keep)
 
 
 def json_fields_as_text(names: Sequence[str]) -> StructType:

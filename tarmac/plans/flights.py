@@ -15,7 +15,6 @@ from tarmac.functions.clock import hhmm_ceil_hour, hhmm_round_hour
 from tarmac.functions.numeric import as_number, equals_number, label_codes
 from tarmac.operators.cleanse import sentinel_value
 from tarmac.operators.joins import (
-    BROADCAST_ROW_LIMIT,
     bounded_broadcast,
     join_observations,
     lookup_join,
@@ -58,6 +57,10 @@ WEATHER_MARKERS = {
 }
 MEASURE_TYPE = "decimal(5,3)"
 
+#: Largest weather table broadcast to the flight join: a cleansed reading is
+#: about 100 bytes in the broadcast relation, so this keeps it near 50 MB.
+WEATHER_BROADCAST_ROWS = 500_000
+
 LABEL = "dep_delay_15"
 FEATURES = [
     "origin_airport_id", "flight_month", "flight_day_of_month", "flight_day_of_week",
@@ -149,7 +152,7 @@ def curated_flights(
     weather: DataFrame,
     airports: DataFrame,
     carriers: DataFrame,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int = WEATHER_BROADCAST_ROWS,
     dedupe: bool = True,
 ) -> DataFrame:
     """The modelling table: cleansed flights with carrier, both airports and origin weather.

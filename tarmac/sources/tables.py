@@ -127,8 +127,12 @@ def register_table(
 
 
 def list_tables(spark: SparkSession, db: str) -> DataFrame:
-    """The tables of a catalog database: ``database``, ``table_name``, ``is_temporary``."""
-    return spark.sql(f"SHOW TABLES IN {_ident(db)}").select(
+    """The tables of a catalog database: ``database``, ``table_name``, ``is_temporary``.
+
+    Session temporary views, which ``SHOW TABLES`` lists with every database,
+    are not tables of the database and are left out.
+    """
+    return spark.sql(f"SHOW TABLES IN {_ident(db)}").filter(~F.col("isTemporary")).select(
         F.col("namespace").alias("database"),
         F.lower(F.col("tableName")).alias("table_name"),
         F.col("isTemporary").alias("is_temporary"),

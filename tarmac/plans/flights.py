@@ -116,6 +116,25 @@ def delays_by_departure_hour(flights: DataFrame) -> DataFrame:
     return agg.withColumn("delay_rate", F.col("delayed") / F.col("flights")).orderBy(F.col("dep_hour").asc_nulls_first())
 
 
+def delays_by_month_at_hub(flights: DataFrame) -> DataFrame:
+    """Raw flights, delayed departures and delay share per month, at the hub against all other origins.
+
+    The hub is the origin with the most raw rows (ties by code). Counts are
+    first taken per (month, origin), so the hub's many rows are pre-aggregated
+    before any shuffle; the one-row hub table is broadcast by construction.
+    """
+    per = flights.groupBy(as_number("month", "int").alias("month"), "origin_airport_cd").agg(
+        F.count("*").alias("flights"), F.count_if(is_delayed()).alias("delayed")
+    )
+    totals = per.groupBy("origin_airport_cd").agg(F.sum("flights").alias("n"))
+    hub = top_k(totals, "n", 1, ["origin_airport_cd"]).select(F.col("origin_airport_cd").alias("hub_cd"))
+    flagged = per.join(F.broadcast(hub), per["origin_airport_cd"] == hub["hub_cd"], "left")
+    agg = flagged.groupBy("month", F.col("hub_cd").isNotNull().alias("is_hub")).agg(
+        F.sum("flights").cast("bigint").alias("flights"), F.sum("delayed").cast("bigint").alias("delayed")
+    )
+    return agg.withColumn("delay_rate", F.col("delayed") / F.col("flights")).orderBy("month", "is_hub")
+
+
 # ------------------------------------------------------------------ cleansing
 
 
@@ -350,6 +369,11 @@ def run_delays_by_departure_hour(spark: SparkSession, tables: str) -> DataFrame:
     return delays_by_departure_hour(load(spark, tables, "flight_history"))
 
 
+def run_delays_by_month_at_hub(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay share per month at the hub airport against all other origins."""
+    return delays_by_month_at_hub(load(spark, tables, "flight_history"))
+
+
 def run_hhmm_ceil_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Each weather clock text with its hour rounded up."""
     times = load(spark, tables, "weather_history").select("time").distinct()
@@ -465,6 +489,15 @@ SELECT round(TRY_CAST(crs_dep_tm AS DOUBLE) / 100, 0) AS dep_hour, COUNT(*) AS f
 FROM flight_history GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
+DELAYS_BY_MONTH_AT_HUB_SQL = f"""
+WITH hub AS (SELECT origin_airport_cd FROM flight_history GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1)
+SELECT TRY_CAST(month AS INTEGER) AS month,
+       COALESCE(origin_airport_cd = (SELECT origin_airport_cd FROM hub), false) AS is_hub,
+       COUNT(*) AS flights, COUNT(*) FILTER (WHERE {_DELAYED_SQL}) AS delayed,
+       (COUNT(*) FILTER (WHERE {_DELAYED_SQL}))::DOUBLE / COUNT(*) AS delay_rate
+FROM flight_history GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 HHMM_CEIL_HOUR_SQL = """
 SELECT time, CAST(ceil(TRY_CAST(time AS DOUBLE) / 100) AS BIGINT) AS hour
 FROM (SELECT DISTINCT time FROM weather_history)

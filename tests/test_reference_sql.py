@@ -20,6 +20,7 @@ CASES = [
     (flights.run_delays_by_weekday, flights.DELAYS_BY_WEEKDAY_SQL),
     (flights.run_delays_by_day_of_month, flights.DELAYS_BY_DAY_OF_MONTH_SQL),
     (flights.run_delays_by_departure_hour, flights.DELAYS_BY_DEPARTURE_HOUR_SQL),
+    (flights.run_delays_by_month_at_hub, flights.DELAYS_BY_MONTH_AT_HUB_SQL),
     (flights.run_hhmm_ceil_hour, flights.HHMM_CEIL_HOUR_SQL),
     (flights.run_hhmm_round_hour, flights.HHMM_ROUND_HOUR_SQL),
     (flights.run_cleanse_weather, flights.CLEANSE_WEATHER_SQL),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.cleanse import replace_sentinels
+from tarmac.operators.joins import bounded_broadcast
 from tarmac.operators.profile import (
     column_quality,
     missing_counts,
@@ -22,6 +24,32 @@ FREQUENCY_COLUMNS = ["hourly_precip", "record_type", "sky_condition"]
 PROFILE_COLUMNS = ["wind_speed", "sea_level_pressure", "hourly_precip", "time"]
 
 
+def weather_station_coverage(weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per station coordinate text: readings, and airports whose coordinate text is exactly the same.
+
+    A station with no matching airport contributes no weather to the curated
+    table (its coordinates are written differently, or no airport is there).
+    Readings are counted per station before joining the bounded, broadcast
+    per-coordinate airport counts.
+    """
+    readings = weather.groupBy("latitude", "longitude").agg(F.count("*").alias("readings"))
+    places = (
+        airports.select(F.col("airport_lat").alias("latitude"), F.col("airport_long").alias("longitude"), "airport_cd")
+        .distinct()
+        .groupBy("latitude", "longitude")
+        .agg(F.count("*").alias("matched_airports"))
+    )
+    joined = readings.join(bounded_broadcast(places), ["latitude", "longitude"], "left")
+    return joined.select(
+        "latitude", "longitude", "readings", F.coalesce("matched_airports", F.lit(0)).alias("matched_airports")
+    )
+
+
+def run_weather_station_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings per weather station and the airports whose coordinate text matches it exactly."""
+    return weather_station_coverage(load(spark, tables, "weather_history"), load(spark, tables, "airport_master"))
+
+
 def run_summary_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Count, mean, deviation, min and max of four weather text columns."""
     return summary_stats(load(spark, tables, "weather_history"), SUMMARY_COLUMNS)
@@ -116,3 +144,10 @@ SELECT wind_speed AS wind_speed_raw,
                 ELSE hourly_precip END AS DECIMAL(5,3)) AS hourly_precip
 FROM weather_history
 """
+
+WEATHER_STATION_COVERAGE_SQL = """
+SELECT w.latitude, w.longitude, COUNT(*) AS readings,
+       COALESCE((SELECT COUNT(DISTINCT a.airport_cd) FROM airport_master a
+                 WHERE a.airport_lat = w.latitude AND a.airport_long = w.longitude), 0) AS matched_airports
+FROM weather_history w GROUP BY w.latitude, w.longitude
+"""

@@ -63,6 +63,7 @@ MORE = [
     (quality.run_non_numeric_counts, quality.NON_NUMERIC_COUNTS_SQL),
     (quality.run_non_numeric_values, quality.NON_NUMERIC_VALUES_SQL),
     (quality.run_weather_profile, quality.WEATHER_PROFILE_SQL),
+    (quality.run_weather_station_coverage, quality.WEATHER_STATION_COVERAGE_SQL),
     (quality.run_replace_sentinels, quality.REPLACE_SENTINELS_SQL),
 ]
 

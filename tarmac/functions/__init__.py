@@ -5,7 +5,6 @@ from tarmac.functions.clock import (
     hhmm_round_hour,
     hour_of_day,
     parse_timestamp,
-    utc_date,
 )
 from tarmac.functions.hashing import keyed_bucket, keyed_fraction_test
 from tarmac.functions.names import camel_case, camel_case_names
@@ -24,5 +23,4 @@ __all__ = [
     "keyed_fraction_test",
     "label_codes",
     "parse_timestamp",
-    "utc_date",
 ]

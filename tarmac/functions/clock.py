@@ -31,8 +31,3 @@ def hour_of_day(c: str | Column, zone: str = "GMT", day: str = "1970-01-01") ->
     """
     ts = F.try_to_timestamp(F.concat(F.lit(day + " "), column(c)), F.lit("yyyy-MM-dd H:mm[:ss]"))
     return F.hour(F.from_utc_timestamp(ts, zone))
-
-
-def utc_date(ts: str | Column) -> Column:
-    """Calendar date of an instant in UTC, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(column(ts)) / F.lit(86400)).cast("int"))

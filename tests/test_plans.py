@@ -29,6 +29,10 @@ JOBS = [
     scoring.run_attach_predictions,
     weblog.run_errors_by_hour,
     weblog.run_distinct_ips_per_day,
+    flights.run_delays_by_departure_hour,
+    flights.run_delays_by_month_at_hub,
+    flights.run_delay_rate_by_route,
+    quality.run_weather_station_coverage,
 ]
 
 

@@ -62,11 +62,16 @@ def test_top_k_keeps_sort_and_limit_together(spark, tables, capsys):
     assert "TakeOrderedAndProject" in text
 
 
-def test_curated_table_same_with_shuffle_join(spark, tables, capsys):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_curated_table_same_with_shuffle_join(spark, folder, capsys):
     """At scale the weather side is too big to broadcast; the shuffle plan must give the same rows."""
+    import os
+
     from tarmac.plans.inputs import load
     from tests.compare import assert_same
 
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -30,16 +30,22 @@ def lookup_join(
     columns: Mapping[str, str],
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add dimension attributes to each fact row.
 
     ``on`` maps fact columns to dimension key columns (plain equality, so null
     keys never match); ``columns`` maps dimension columns to their output
     names. With ``how='left'`` unmatched facts keep nulls; ``'inner'`` drops them.
+    The dimension is broadcast when it has at most ``max_broadcast_rows``
+    rows; a caller that already checked passes ``broadcast`` instead.
     """
     keys = {f"__k{i}": d for i, d in enumerate(on.values())}
     side = dim.select(*[F.col(d).alias(k) for k, d in keys.items()], *[F.col(c).alias(a) for c, a in columns.items()])
-    side = bounded_broadcast(side, max_broadcast_rows)
+    if broadcast is None:
+        side = bounded_broadcast(side, max_broadcast_rows)
+    elif broadcast:
+        side = F.broadcast(side)
     cond = None
     for (k, _), f in zip(keys.items(), on.keys()):
         term = fact[f] == side[k]

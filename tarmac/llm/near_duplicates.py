@@ -113,7 +113,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         signatures.where("node is not null").dropDuplicates(["node"])
         .select("node", "key", "low_bits", F.explode("bands").alias("band"))
     )
-    groups = banded.groupBy("band").agg(F.min(F.struct("node", "low_bits")).alias("least"), F.count("*").alias("n")).where("n > 1")
+    groups = stored(
+        banded.groupBy("band").agg(F.min(F.struct("node", "low_bits")).alias("least"), F.count("*").alias("n")).where("n > 1"), "bands"
+    )
     members = stored(banded.join(groups.select("band", "least"), "band"), "band-members")
     texts = stored(docs.select("key", "text").join(members.select("key", "node").distinct(), "key").dropDuplicates(["node"]), "candidates")
 

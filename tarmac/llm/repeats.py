@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import discard, stored
 from tarmac.llm.text import Block, Spans, mix, text_blocks, window_anchors
 
 WHOLE, TEST, SHOW = 0, 1, 2
@@ -93,8 +93,10 @@ def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> Da
     anchors = stored(
         docs.select("key", "text").mapInArrow(anchor_rows, "key long, pos int, core long, context long"), "anchors"
     )
-    cores = anchors.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Written before the join, as Spark splits a hot key only between two plain shuffles.
+    cores = stored(anchors.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
     shared = stored(anchors.join(cores, "core"), "shared-anchors")
+    discard(anchors, cores)
     contexts = stored(
         shared.groupBy("core", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "pos")).alias("first")),
         "contexts",
@@ -108,6 +110,7 @@ def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> Da
         .groupBy("key").agg(F.collect_set("mark").alias("marks"))
     )
     suspects = stored(docs.select("key", "text").join(marks, "key"), "suspects")
+    discard(shared, contexts)
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +134,7 @@ def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> Da
                 )
 
     rows = suspects.mapInArrow(window_rows, "key long, start int, window long, test boolean")
-    repeated = rows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    repeated = stored(rows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
     hits = rows.where("test").join(repeated, "window").groupBy("key").agg(F.collect_set("start").alias("hits"))
     return suspects.join(hits, "key", "left")
 

@@ -13,7 +13,7 @@ their words. A second gate adapts to the document: it starts from the shares of
 training corpus and shifts with every word towards those that use the word more than others do. So a
 document's probability is a mixture over languages, and its own language label is never read.
 
-The model has a fixed size, set by ``TABLE_BITS``; the word counts behind it cover all training texts.
+The tables have a fixed size, set by ``TABLE_BITS``; the word counts behind them cover all training texts.
 
 Nulls count as empty texts, which have the end mark only. Repeated rows are counted as often as they
 occur and scored alike.
@@ -25,10 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import documents, row_key, stored
+from tarmac.llm.tables import documents, row_key, stored, with_columns
 from tarmac.llm.text import mix, text_blocks
 
 TABLE_BITS = 21
@@ -42,12 +44,21 @@ LANGUAGES = ("en", "de", "fr", "es")
 CLASSES = len(LANGUAGES) + 1
 
 
+#: Counts travel as 16-bit logarithms, zeros in a slot's low half and ones in its high half.
+_COUNT_OF = (np.exp2(np.arange(1 << 16) / 2048) - 1).astype(np.float32)
+
+
+def _packed(counts: np.ndarray) -> np.ndarray:
+    codes = np.rint(np.log2(counts + 1) * 2048).clip(0, 65535).astype(np.uint32).reshape(-1, 2)
+    return codes[:, 0] | codes[:, 1] << 16
+
+
 def _stretch(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
     return np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 class Spelling:
@@ -99,16 +110,22 @@ class Mixer:
     """Gated weights and the final correction, over given context counts."""
 
     def __init__(self, counts: np.ndarray):
-        self.counts = counts.view(np.complex64)[..., 0]  # zeros and ones of a slot are read together
+        self.counts = counts
         self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS, dtype=np.float32)
         self.speed = np.ones(GATES, dtype=np.float64)
         self.hits = np.zeros((GATES, STEPS, 2), dtype=np.float64)
 
+    @classmethod
+    def trained(cls, counts: np.ndarray, weights: np.ndarray, hits: np.ndarray) -> Mixer:
+        mixer = cls(counts)
+        mixer.weights, mixer.hits = weights, hits
+        return mixer
+
     def _mixed(self, slots: list[np.ndarray], bit: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         votes = np.empty((CONTEXTS, len(slots[0])), dtype=np.float32)
         for i, at in enumerate(slots):
             seen = self.counts[i].take(at)
-            zeros, ones = seen.real, seen.imag
+            zeros, ones = _COUNT_OF.take(seen & 0xFFFF), _COUNT_OF.take(seen >> 16)
             if bit is not None:
                 zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
             votes[i] = _stretch(ones, zeros)
@@ -149,12 +166,18 @@ class Mixer:
         return np.concatenate(out) / np.log(10) if out else np.zeros(0)
 
 
+POSTINGS = "block long, word string, " + ", ".join(f"c{k} long" for k in range(CLASSES)) + ", docs binary, counts binary, keys array<long>"
+
+
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words, the end mark as an empty one, with their documents and counts."""
+    """Each block's distinct words with the numbers of their documents in the block and their counts.
+
+    The end mark is an empty word; its row also has the keys of the block's documents.
+    """
     for batch in batches:
         keys, classes = batch.column("key").to_numpy(), batch.column("class").to_numpy()
         for block in text_blocks(batch.column("text"), lower=True, limit=8 << 20):
-            words = block.words()
+            words, own = block.words(), keys[block.first : block.first + len(block)]
             prints, docs = words.fingerprints(), words.documents()
             order = np.argsort(prints, kind="stable")
             prints, docs = prints[order], docs[order]
@@ -167,24 +190,47 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.concatenate([[0], np.cumsum(sizes)])
             letters = block.data[np.repeat(words.starts[first] - bounds[:-1], sizes) + np.arange(bounds[-1])]
             bounds = np.append(bounds, bounds[-1]).astype(np.int32)
-            owners = np.concatenate([docs[at], np.arange(len(block))])
-            counts = np.concatenate([counts, np.ones(len(block), dtype=np.int64)])
+            owners = np.concatenate([docs[at], np.arange(len(block))]).astype(np.int32)
+            counts = np.concatenate([counts, np.ones(len(block), dtype=np.int64)]).astype(np.int32)
             lists = np.concatenate([np.flatnonzero(word), [len(at), len(owners)]])
-            of = classes[block.first + owners]
-            trained = np.stack([np.add.reduceat(np.where(of == k, counts, 0), lists[:-1]) for k in range(CLASSES)], axis=1)
+            of, n = classes[block.first + owners], len(lists) - 1
+            places = (lists * 4).astype(np.int32)
+            number = int(mix(np.cumsum(mix(own.view(np.uint64) + np.arange(len(own), dtype=np.uint64)), dtype=np.uint64)[-1:]).view(np.int64)[0])
+            strings = lambda kind, bounds, data: kind.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
+            blobs = lambda data: pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(places), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(letters))),
-                    pa.ListArray.from_arrays(np.arange(len(lists), dtype=np.int32) * CLASSES, pa.array(trained.ravel())),
-                    pa.ListArray.from_arrays(lists.astype(np.int32), pa.array(keys[block.first + owners])),
-                    pa.ListArray.from_arrays(lists.astype(np.int32), pa.array(counts.astype(np.int32))),
+                    pa.array(np.full(n, number)), strings(pa.StringArray, bounds, letters),
+                    *(pa.array(np.add.reduceat(np.where(of == k, counts, 0), lists[:-1]).astype(np.int64)) for k in range(CLASSES)),
+                    blobs(owners), blobs(counts), pa.array([None] * (n - 1) + [own.tolist()], pa.list_(pa.int64())),
                 ],
-                names=["word", "trained", "keys", "counts"],
+                names=[f.split()[0] for f in POSTINGS.split(", ")],
             )
 
 
-def train(words: DataFrame) -> Mixer:
-    """A model of ``words``, distinct ``word`` with their ``trained`` counts over 0."""
+SUMS = ["rows", "tokens", "known", "base", "model", *(f"language_{k}" for k in range(CLASSES))]
+
+
+def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over the words of a partition for each document, by block and number in the block."""
+    for batch in batches:
+        docs, counts = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.int32) for c in ("docs", "counts"))
+        each = np.asarray(pc.binary_length(batch.column("docs"))) // 4
+        block = np.repeat(batch.column("block").to_numpy(), each)
+        order = np.lexsort((docs, block))
+        docs, block = docs[order], block[order]
+        at = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (block[1:] != block[:-1]))[: len(docs)])
+        sums = [np.add.reduceat(np.repeat(batch.column(c).to_numpy(), each)[order] * counts[order], at) for c in SUMS]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block[at]), pa.array(docs[at]), *(pa.array(x.astype(np.float64)) for x in sums)], names=["block", "doc", *SUMS]
+        )
+
+
+def train(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
+    """A model of ``words``, distinct ``word`` with their ``trained`` counts over 0.
+
+    Returns the context counts, as sent to the executors, the mixing weights and the final correction.
+    """
     words = words.select("word", "trained").coalesce(MODEL_PARTS)
     size = 2 << TABLE_BITS
 
@@ -202,14 +248,14 @@ def train(words: DataFrame) -> Mixer:
 
     def add(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(p.as_py(), dtype=np.float32).astype(np.float64) for p in parts.column("counts"))
-        return pa.table({"slice": parts.column("slice")[:1], "counts": [total.astype(np.float32).tobytes()]})
+        return pa.table({"slice": parts.column("slice")[:1], "counts": [_packed(total).tobytes()]})
 
-    counts = np.zeros((CONTEXTS * size // SLICE, SLICE), dtype=np.float32)
+    counts = np.zeros((CONTEXTS * size // SLICE, SLICE // 2), dtype=np.uint32)
     sums = words.mapInArrow(count, "slice long, counts binary").groupBy("slice").applyInArrow(add, "slice long, counts binary")
     for number, part in sums.collect():
-        counts[number] = np.frombuffer(part, dtype=np.float32)
-    counts = counts.reshape(CONTEXTS, -1, 2)
-    shared = words.sparkSession.sparkContext.broadcast(counts)
+        counts[number] = np.frombuffer(part, dtype=np.uint32)
+    shared = words.sparkSession.sparkContext.broadcast(counts.reshape(CONTEXTS, -1))
+    del counts
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer(shared.value)
@@ -219,15 +265,12 @@ def train(words: DataFrame) -> Mixer:
             [pa.array([a.astype(np.float64).tobytes()]) for a in (mixer.weights, mixer.speed, mixer.hits)], names=["weights", "speed", "hits"]
         )
 
-    mixer, weights, speed = Mixer(counts), 0, 0
+    weights, speed, hits = np.zeros((GATES, CONTEXTS)), np.zeros((GATES, 1)), np.zeros((GATES, STEPS, 2))
     for row in words.mapInArrow(learn, "weights binary, speed binary, hits binary").collect():
         own = np.frombuffer(row.speed).reshape(-1, 1)
-        weights, speed = weights + own * np.frombuffer(row.weights).reshape(GATES, CONTEXTS), speed + own
-        mixer.hits += np.frombuffer(row.hits).reshape(mixer.hits.shape)
-    if np.any(speed):
-        mixer.weights = (weights / speed).astype(np.float32)
-    shared.unpersist()
-    return mixer
+        weights, speed = weights + own * np.frombuffer(row.weights).reshape(weights.shape), speed + own
+        hits += np.frombuffer(row.hits).reshape(hits.shape)
+    return shared, (weights / np.maximum(speed, 1e-9)).astype(np.float32), hits
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -240,52 +283,61 @@ def score_documents(docs: DataFrame) -> DataFrame:
     language = F.coalesce(F.array_position(F.array(*map(F.lit, LANGUAGES)), F.coalesce("lang", F.lit(""))), F.lit(0))
     postings = stored(
         docs.select("key", "text", F.when(F.col("held_out"), -1).otherwise(language).cast("int").alias("class"))
-        .mapInArrow(_postings, "word string, trained array<long>, keys array<long>, counts array<int>"),
+        .mapInArrow(_postings, POSTINGS),
         "postings",
     )
-    by_class = F.array(*[F.sum(F.col("trained")[k]) for k in range(CLASSES)])
+    by_class = [f"c{k}" for k in range(CLASSES)]
     words = stored(
-        postings.groupBy("word").agg(by_class.alias("by_class"))
-        .withColumn("trained", F.aggregate("by_class", F.lit(0).cast("long"), lambda a, b: a + b)).orderBy("word"),
+        postings.groupBy("word").agg(*[F.sum(c).alias(c) for c in by_class])
+        .withColumn("trained", sum(F.col(c) for c in by_class))
+        .repartition(F.substring("word", 1, 3)).sortWithinPartitions("word"),
         "words",
     )
+    # Words that start alike lie together, as they share work, but no task learns from one part of the alphabet.
     known = words.where("trained > 0")
     total, distinct, *shares = known.agg(
-        F.coalesce(F.sum("trained"), F.lit(0)), F.count("*"), *[F.coalesce(F.sum(F.col("by_class")[k]), F.lit(0)) for k in range(CLASSES)]
+        F.coalesce(F.sum("trained"), F.lit(0)), F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in by_class]
     ).first()
     shares = [(n + 0.1) / (total + 0.1 * CLASSES) for n in shares]
-    model = docs.sparkSession.sparkContext.broadcast(train(known))
+    counts, weights, hits = train(known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Mixer.trained(counts.value, weights, hits)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(model.value.score(batch.column("word")))], names=["word", "c", "by_class", "log_p"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column("word")))], names=[*batch.schema.names, "model"])
 
+    scored = words.mapInArrow(score, with_columns(words.schema, "model double"))
+    share = [(F.col(c) + F.lit(p)) / (F.col("trained") + 1) for c, p in zip(by_class, shares, strict=True)]
     scored = stored(
-        words.select("word", F.col("trained").alias("c"), "by_class")
-        .mapInArrow(score, "word string, c long, by_class array<long>, log_p double"), "scored-words",
-    )
-    # A language's share of a word, over its share of all words the model expects, keeps the mixture a probability.
-    share = [(F.col("by_class")[k] + F.lit(p)) / (F.col("c") + 1) for k, p in enumerate(shares)]
-    expected = scored.agg(*[F.coalesce(F.sum(F.pow(F.lit(10.0), "log_p") * (x - F.lit(p))), F.lit(0.0)) for x, p in zip(share, shares, strict=True)]).first()
-    leaning = [F.log10(x / F.lit(p + e)).alias(f"leaning_{k}") for k, (x, p, e) in enumerate(zip(share, shares, expected, strict=True))]
-    each = postings.join(scored.select("word", "c", "log_p", *leaning), "word").select(
-        "c", "log_p", *[f"leaning_{k}" for k in range(CLASSES)], (F.col("word") == "").cast("long").alias("ends"),
-        F.explode(F.arrays_zip("keys", "counts")).alias("at"),
+        scored.select(
+            "word", "model", F.log10(F.col("trained") + 1).alias("base"), (F.col("trained") > 0).cast("double").alias("known"),
+            *[F.log10(x / F.lit(p)).alias(f"language_{k}") for k, (x, p) in enumerate(zip(share, shares, strict=True))],
+        ), "scored-words",
     )
-    n = F.col("at.counts")
-    rows = F.sum("ends")
-    sums = each.groupBy(F.col("at.keys").alias("key")).agg(
-        (F.sum(n) / rows).cast("long").alias("n_tokens"), (F.sum(F.when(F.col("c") > 0, n).otherwise(0)) / rows).cast("long").alias("n_known"),
-        (F.sum(n * F.log10(F.col("c") + 1)) / rows).alias("base"), (F.sum(n * F.col("log_p")) / rows).alias("model"),
-        F.array(*[F.sum(n * F.col(f"leaning_{k}")) / rows + F.log10(F.lit(p)) for k, p in enumerate(shares)]).alias("languages"),
+    counts.destroy()
+    # A language's share of a word is set against its share of all words the model expects, so that
+    # the mixture stays a probability.
+    expected = scored.agg(*[
+        F.coalesce(F.sum(F.pow(F.lit(10.0), "model") * (F.pow(F.lit(10.0), f"language_{k}") - 1)), F.lit(0.0)) for k in range(CLASSES)
+    ]).first()
+    sums = (
+        postings.select("block", "word", "docs", "counts").join(scored, "word")
+        .withColumns({"rows": (F.col("word") == "").cast("double"), "tokens": F.lit(1.0)})
+        .select("block", "docs", "counts", *SUMS)
+        .mapInArrow(_document_sums, "block long, doc int, " + ", ".join(f"{c} double" for c in SUMS))
+        .groupBy("block", "doc").agg(*[F.sum(c).alias(c) for c in SUMS])
+        .select("block", "doc", *[(F.col(c) / F.col("rows")).alias(c) for c in SUMS])
     )
+    keys = postings.where("word = ''").select("block", F.posexplode("keys").alias("doc", "key")).distinct()
+    languages = F.array(*[
+        F.col(f"language_{k}") - F.col("tokens") * F.log10(F.lit(1 + e)) + F.log10(F.lit(p)) for k, (p, e) in enumerate(zip(shares, expected, strict=True))
+    ])
     most = F.array_max("languages")
     mixture = most + F.log10(F.aggregate("languages", F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - most)))
-    return sums.select(
-        "key", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(total + distinct + 1.0))).alias("base_score"), (F.col("model") + mixture).alias("score"),
+    return keys.join(sums, ["block", "doc"]).dropDuplicates(["key"]).withColumn("languages", languages).select(
+        "key", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("tokens") * F.log10(F.lit(total + distinct + 1.0))).alias("base_score"), (F.col("model") + mixture).alias("score"),
     )
 
 

@@ -8,7 +8,7 @@ threshold leave. The rest are compared on their full sets. A pair at the thresho
 band about three times in a million.
 
 Groups of thousands of copies are never expanded into all pairs. First each member of a band's group
-is compared with the group's smallest. Members that this links need no comparison with each other;
+is compared with the group's centre, the class that shares most with others. Members that this links need no comparison with each other;
 only members whose components still differ are then compared with the others of their group. So all
 links between different components are found.
 
@@ -113,10 +113,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         signatures.where("node is not null").dropDuplicates(["node"])
         .select("node", "key", "low_bits", F.explode("bands").alias("band"))
     )
-    groups = stored(
-        banded.groupBy("band").agg(F.min(F.struct("node", "low_bits")).alias("least"), F.count("*").alias("n")).where("n > 1"), "bands"
-    )
-    members = stored(banded.join(groups.select("band", "least"), "band"), "band-members")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
+    sharing = stored(banded.join(shared, "band"), "sharing")
+    # Copies of one text agree with it more than with each other, so it shares the most and fullest bands.
+    centres = sharing.groupBy("node").agg(F.sum("n").alias("weight"))
+    weighed = stored(sharing.join(stored(centres, "weights"), "node"), "weighed")
+    centre = weighed.groupBy("band").agg(F.max(F.struct("weight", "node", "low_bits")).alias("centre"))
+    members = stored(weighed.join(stored(centre, "centres"), "band").drop("n", "weight"), "band-members")
     texts = stored(docs.select("key", "text").join(members.select("key", "node").distinct(), "key").dropDuplicates(["node"]), "candidates")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -129,16 +132,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             .mapInArrow(_confirmed(threshold), "a long, b long")
         )
 
-    to_least = members.where("node <> least.node").select(
-        F.col("node").alias("a"), F.col("least.node").alias("b"),
-        F.col("low_bits").alias("bits_a"), F.col("least.low_bits").alias("bits_b"),
+    to_centre = members.where("node <> centre.node").select(
+        F.col("node").alias("a"), F.col("centre.node").alias("b"),
+        F.col("low_bits").alias("bits_a"), F.col("centre.low_bits").alias("bits_b"),
     )
-    found = stored(links(to_least), "links")
+    found = stored(links(to_centre), "links")
     components = stored(connected_components(found), "components")
 
     placed = stored(
         members.join(components, "node", "left").select(
-            "band", "node", "low_bits", F.col("least.node").alias("least"), F.coalesce("component", "node").alias("component")
+            "band", "node", "low_bits", F.col("centre.node").alias("centre"), F.coalesce("component", "node").alias("component")
         ), "placed-members",
     )
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
@@ -146,11 +149,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     split = placed.join(main.select("band", F.col("main.component").alias("main")), "band")
     side = lambda df, s: df.select(
         "band", F.col("node").alias(s), F.col("low_bits").alias(f"bits_{s}"), F.col("component").alias(f"component_{s}"),
-        F.col("main").alias(f"main_{s}"), "least",
+        F.col("main").alias(f"main_{s}"), "centre",
     )
     across = (
-        side(split.where("component <> main"), "a").join(side(split, "b").drop("least"), "band")
-        .where("component_a <> component_b and (component_b = main_b or a < b) and a <> least and b <> least")
+        side(split.where("component <> main"), "a").join(side(split, "b").drop("centre"), "band")
+        .where("component_a <> component_b and (component_b = main_b or a < b) and a <> centre and b <> centre")
     )
     more = stored(links(across), "more-links")
     if not more.isEmpty():

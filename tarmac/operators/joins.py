@@ -15,12 +15,11 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``dim`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows. Beyond the bound the
+    Each task of the check passes on one number. Beyond the bound the
     dimension is returned unmarked and Spark plans a shuffle join (or, with
     adaptive execution, a broadcast if the runtime size turns out small).
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def lookup_join(
@@ -64,10 +63,11 @@ def role_join(
     """Join one dimension once per role, e.g. airports as origin and as destination.
 
     ``roles`` maps a role prefix to the fact column holding its code; each
-    dimension column ``c`` in ``columns`` arrives as ``<role>_<c>``.
+    dimension column ``c`` in ``columns`` arrives as ``<role>_<c>``. Its size is checked once.
     """
+    small = dim.count() <= BROADCAST_ROW_LIMIT
     for role, code in roles.items():
-        fact = lookup_join(fact, dim, {code: key}, {c: f"{role}_{c}" for c in columns}, how)
+        fact = lookup_join(fact, dim, {code: key}, {c: f"{role}_{c}" for c in columns}, how, broadcast=small)
     return fact
 
 
@@ -76,7 +76,6 @@ def join_observations(
     obs: DataFrame,
     keys: Mapping[str, str],
     how: str = "left",
-    within: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Attach every observation whose keys equal the fact's, e.g. weather in the flight's hour.
 
@@ -85,40 +84,27 @@ def join_observations(
     and several matching observations give several rows. The strategy
     (broadcast or shuffle) is left to the planner, since observation tables grow
     with the data.
-
-    ``within`` maps further fact columns to observation columns holding whole
-    numbers (such as hours) that must also be equal, but are matched inside
-    each group of ``keys`` instead of being join keys: ``|a - b| < 0.5`` is
-    equality for whole numbers, and the planner does not turn it into a
-    partitioning key. The join output then stays partitioned by ``keys``
-    alone, so a later aggregation over columns that include them needs no
-    second shuffle.
     """
-    within = dict(within or {})
-    matched = list(keys.values()) + list(within.values())
-    renamed = obs.select(*[F.col(c).alias(f"__o_{c}") if c in matched else F.col(c) for c in obs.columns])
+    renamed = obs.select(*[F.col(c).alias(f"__o_{c}") if c in keys.values() else F.col(c) for c in obs.columns])
     cond = None
     for f, o in keys.items():
         term = fact[f] == renamed[f"__o_{o}"]
         cond = term if cond is None else cond & term
-    for f, o in within.items():
-        cond = cond & (F.abs(fact[f] - renamed[f"__o_{o}"]) < F.lit(0.5))
-    return fact.join(renamed, cond, how).drop(*[f"__o_{o}" for o in matched])
+    return fact.join(renamed, cond, how).drop(*[f"__o_{o}" for o in keys.values()])
 
 
 def join_group_average(
-    df: DataFrame, keys: Sequence[str], value: str, on: Sequence[str], max_groups: int = BROADCAST_ROW_LIMIT
+    df: DataFrame, keys: Sequence[str], value: str, on: Sequence[str]
 ) -> DataFrame:
     """Mean of ``value`` per ``keys``, joined back to every row on ``on`` only.
 
     When ``on`` is a subset of ``keys`` each row meets every group that shares
-    its ``on`` values. The group table is broadcast when its size allows, so a
-    hot join key does not land on one task.
+    its ``on`` values. Spark broadcasts the group table if it turns out small.
     """
     extra = [k for k in keys if k not in on]
     groups = df.groupBy(*keys).agg(F.avg(value).alias(f"avg_{value}"))
     groups = groups.select(*on, *[F.col(k).alias(f"group_{k}") for k in extra], f"avg_{value}")
-    return df.join(bounded_broadcast(groups, max_groups), list(on), "inner")
+    return df.join(groups, list(on), "inner")
 
 
 def attach_predictions(rows: DataFrame, predictions: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -178,17 +178,14 @@ def curated_flights(
 
     Carrier and airport lookups are left joins against broadcast dimensions.
     Weather joins on the origin's coordinate text, month, day and departure
-    hour, so several readings in one hour give several rows. The final
-    ``distinct`` also removes what deduplicating flights and weather first
-    would, because every column of those tuples is carried into the output;
-    doing it once saves two shuffles.
-
-    Weather up to ``max_broadcast_rows`` rows is broadcast and joined on all
-    five keys. Beyond that it is shuffled and keyed by place and day, with the
-    hour matched inside each place-day: the join output is then partitioned
-    by output columns, so the ``distinct`` runs without another shuffle.
+    hour, so several readings in one hour give several rows. Flights and
+    weather are deduplicated first, so that repeats cannot multiply in the join;
+    the final ``distinct`` removes what repeated dimension rows leave.
+
+    Weather up to ``max_broadcast_rows`` rows is broadcast; beyond that the same
+    join shuffles, and Spark splits hot places and hours.
     """
-    f = cleanse_flights(flights, dedupe=False)
+    f = cleanse_flights(flights)
     f = lookup_join(f, carriers, {"carrier_cd": "carrier_cd"}, {"carrier_indx": "carrier_indx", "carrier_nm": "carrier_nm"})
     airport_attrs = airports.select(
         "airport_cd",
@@ -204,17 +201,13 @@ def curated_flights(
         {"origin": "origin_airport_cd", "dest": "dest_airport_cd"},
         ["airport_id", "airport_nm", "airport_latitude", "airport_longitude"],
     )
-    place_and_day = {
-        "origin_airport_latitude": "latitude",
-        "origin_airport_longitude": "longitude",
-        "month": "month",
-        "day_of_month": "day",
-    }
-    readings = cleanse_weather(weather, dedupe=False)
-    if weather.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        joined = join_observations(f, F.broadcast(readings), {**place_and_day, "dep_hour": "hour"})
-    else:
-        joined = join_observations(f, readings, place_and_day, within={"dep_hour": "hour"})
+    readings = cleanse_weather(weather)
+    if weather.count() <= max_broadcast_rows:
+        readings = F.broadcast(readings)
+    joined = join_observations(f, readings, {
+        "origin_airport_latitude": "latitude", "origin_airport_longitude": "longitude",
+        "month": "month", "day_of_month": "day", "dep_hour": "hour",
+    })
     renamed = joined.withColumnsRenamed(
         {
             "month": "flight_month",

@@ -142,7 +142,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def good_zips(spark: SparkSession, path: str) -> DataFrame:
     """ZIP records that parse under the declared schema; corrupt lines excluded."""
-    good, _ = split_corrupt_records(_lines(spark, path), ZIP_SCHEMA)
+    good, _ = split_corrupt_records(_lines(spark, path), ZIP_SCHEMA, text_fields=["city"])
     return good
 
 
@@ -169,20 +169,30 @@ def inferred_field_counts(spark: SparkSession, path: str, case_sensitive: bool =
 
     Records that disagree on a field's type widen it (a number and a text give
     text); lines that are not one JSON object fill ``_corrupt_record``. With
-    ``case_sensitive`` fields differing only by case stay apart, which needs the
-    session's case sensitivity while the files are read, so the small per-field
-    result is computed before the setting is restored.
+    ``case_sensitive`` fields differing only by case stay apart; a session of its own
+    reads the files then, so that other queries keep their setting.
     """
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true" if case_sensitive else previous)
-    try:
-        df = read_json(spark, path)
-        fields = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        counts = df.agg(*[F.count(F.col(f"`{n}`")).alias(f"c{i}") for i, (n, _) in enumerate(fields)]).first()
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
-    rows = [(n, t, int(counts[f"c{i}"])) for i, (n, t) in enumerate(fields)]
-    return spark.createDataFrame(rows, "field string, data_type string, non_null bigint")
+    session = case_sensitive_session(spark) if case_sensitive else spark
+    inferred = read_json(session, path).schema
+    fields = [f for f in inferred.fields if f.name != CORRUPT]
+    lines = _lines(session, path).where("trim(value) <> ''")
+    parsed = parse_lines(lines, StructType(fields))
+    whole = ~F.col("__bad")
+    counts = parsed.agg(
+        F.count_if(~whole).alias("bad"),
+        *[F.count_if(whole & F.col("__rec").getField(f.name).isNotNull()).alias(f"c{i}") for i, f in enumerate(fields)],
+    ).first()
+    rows = [(f.name, f.dataType.simpleString(), int(counts[f"c{i}"])) for i, f in enumerate(fields)]
+    if counts["bad"]:
+        rows.append((CORRUPT, "string", int(counts["bad"])))
+    return spark.createDataFrame(sorted(rows), "field string, data_type string, non_null bigint")
+
+
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` in which names that differ only by case are different names."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
 
 
 def phone_log_columns(spark: SparkSession, pattern: str) -> DataFrame:
@@ -201,9 +211,9 @@ def sms_leaves(spark: SparkSession, path: str) -> DataFrame:
     """Chosen SMS leaves as text: address, date, contact name, and the full-form fields.
 
     Leaves are read from the object's text with case-sensitive JSON paths, so
-    ``Type`` and ``type`` stay distinct fields.
+    ``Type`` and ``type`` stay distinct fields; the result can be stored under both names.
     """
-    sms = sms_raw(spark, path)
+    sms = sms_raw(case_sensitive_session(spark), path)
     return sms.select(*[F.get_json_object("SMS", p).alias(name) for name, p in SMS_LEAVES.items()])
 
 
@@ -238,11 +248,12 @@ def apply_schemas_job(
     """
     out_root = out_root.rstrip("/")
     rows = []
-    for name, path, schema in (("zips", zips_path, ZIP_SCHEMA), ("smartphone_logs", logs_path, PHONE_TEXT_SCHEMA)):
+    jobs = (("zips", zips_path, ZIP_SCHEMA, ["city"]), ("smartphone_logs", logs_path, PHONE_TEXT_SCHEMA, []))
+    for name, path, schema, text in jobs:
         n = num_files or input_files_for(spark, path, target_bytes)
         # Parse once: both outputs and the line count read the parsed lines from executor
         # disk (recomputed from the files if an executor is lost), not the JSON again.
-        parsed = parse_lines(_lines(spark, path), schema, keep=["file_name"]).persist(StorageLevel.DISK_ONLY)
+        parsed = parse_lines(_lines(spark, path), schema, keep=["file_name"], text_fields=text).persist(StorageLevel.DISK_ONLY)
         try:
             good, bad = good_and_bad(parsed, schema, keep=["file_name"])
             write_repartitioned(good.drop("file_name"), f"{out_root}/{name}", n)

@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tarmac-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

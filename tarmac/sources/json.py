@@ -43,13 +43,30 @@ def parse_json_lines(lines: DataFrame, schema: StructType, text_col: str = "valu
     return F.from_json(F.col(text_col), full, options)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, text_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def is_one_value(text: Column) -> Column:
+    """Whether a line holds one JSON value and nothing after it, which the parser does not check."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
+def holds_text(text: Column, name: str) -> Column:
+    """Whether a field of a JSON line is text, null or absent; the parser would turn other values into text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID")
+
+
+def parse_lines(
+    lines: DataFrame, schema: StructType, text_col: str = "value", keep: Sequence[str] = (), text_fields: Sequence[str] = ()
+) -> DataFrame:
     """Each line with its parsed record and a ``__bad`` flag; input to :func:`good_and_bad`.
 
-    A line is bad when the parser flags it or yields no object at all.
+    A line is bad when the parser flags it, yields no object at all, finds anything after the
+    object, or when one of ``text_fields`` holds something other than text.
     """
     parsed = lines.select(*keep, F.col(text_col).alias("__line"), parse_json_lines(lines, schema, text_col).alias("__rec"))
-    return parsed.withColumn("__bad", F.col("__rec").isNull() | F.col(f"__rec.{CORRUPT}").isNotNull())
+    bad = F.col("__rec").isNull() | F.col(f"__rec.{CORRUPT}").isNotNull() | ~is_one_value(F.col("__line"))
+    for name in text_fields:
+        bad = bad | ~holds_text(F.col("__line"), name)
+    return parsed.withColumn("__bad", bad)
 
 
 def good_and_bad(parsed: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -64,6 +81,7 @@ def split_corrupt_records(
     schema: StructType,
     text_col: str = "value",
     keep: Sequence[str] = (),
+    text_fields: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (good rows under ``schema``, corrupt lines with their text).
 
@@ -72,7 +90,7 @@ def split_corrupt_records(
     flags it or yields no object at all. Good and corrupt rows add up to the
     input lines.
     """
-    return good_and_bad(parse_lines(lines, schema, text_col, keep), schema, keep)
+    return good_and_bad(parse_lines(lines, schema, text_col, keep, text_fields), schema, keep)
 
 
 def json_fields_as_text(names: Sequence[str]) -> StructType:

@@ -44,13 +44,14 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
 
 
 def write_repartitioned(df: DataFrame, path: str, num_files: int, format: str = "parquet") -> None:
-    """Overwrite ``path`` as ``num_files`` files of about equal size (fewer only for tiny inputs)."""
-    df.repartition(num_files).write.mode("overwrite").format(format).save(path)
+    """Overwrite ``path`` as ``num_files`` files of about equal size (fewer only if there are fewer rows)."""
+    df.repartitionByRange(num_files, F.monotonically_increasing_id()).write.mode("overwrite").format(format).save(path)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "overwrite") -> None:
-    """Export delimited text, one header line per file; nulls become empty fields."""
-    df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
+    """Export delimited text, one header line per file; nulls become empty fields, empty text ``""``."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(sep=sep, header=header, escape='"', **spaces).csv(path)
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,7 @@ FEED_SCHEMA = StructType(
 )
 FEED_COLUMNS = ["file_name", "flight_number", "departure_time", "delay", "airline"]
 LATE_AFTER = "24 hours"
+ISO_LOCAL = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]"
 
 
 def read_feed_stream(spark: SparkSession, src: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,14 +37,14 @@ def read_feed_stream(spark: SparkSession, src: str, max_files_per_trigger: int |
     date-times with or without seconds and fraction; delays are read as
     doubles, blank giving null.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("header", False).option("mode", "PERMISSIVE")
+    reader = spark.readStream.schema(FEED_SCHEMA).options(header=False, mode="PERMISSIVE", escape='"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(src)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         "flight_number",
-        F.col("departure_time").try_cast("timestamp").alias("departure_time"),
+        F.try_to_timestamp("departure_time", F.lit(ISO_LOCAL)).alias("departure_time"),
         F.col("delay").try_cast("double").alias("delay"),
         "airline",
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -77,3 +77,14 @@ def test_feature_table_keeps_complete_rows(spark):
                  "sea_level_pressure": "29.9", "hourly_precip": "0"}]
     (row,) = feature_table(curated_flights(*frames(spark, flights, readings))).collect()
     assert row.dep_delay_15 == 1.0 and row.origin_airport_id == 10001.0 and row.wind_speed == 7.0
+
+
+def test_repeated_input_rows_do_not_multiply_in_the_weather_join(spark, tables):
+    from functools import reduce
+
+    from tarmac.plans.inputs import load
+
+    many = lambda df: reduce(lambda a, b: a.unionAll(b), [df] * 5)
+    flights_, weather, *dims = (load(spark, tables, n) for n in ("flight_history", "weather_history", "airport_master", "carrier_master"))
+    once = curated_flights(flights_, weather, *dims, dedupe=False).count()
+    assert curated_flights(many(flights_), many(weather), *dims, dedupe=False).count() == once

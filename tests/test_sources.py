@@ -127,3 +127,30 @@ def test_inferred_zip_fields_widen_text_numbers(spark, scratch):
         "_corrupt_record": ("string", 1), "_id": ("string", 2), "city": ("string", 2),
         "county": ("string", 1), "loc": ("array<double>", 1), "pop": ("string", 2),
     }
+
+
+def test_json_lines_are_judged_whole(spark):
+    # Lines made up for the test.
+    good = ['{"city":"B","pop":1}', '{"pop":2}', '{"city":null}', ' {"city":"C"} ']
+    bad = ['{"city":"B"} junk', '{"city":"B"}{"city":"C"}', '{"city":12}', '{"city":{"x":1}}', '{"city":"B"', "12", ""]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "value string")
+    kept, corrupt = split_corrupt_records(lines, ZIP_SCHEMA, text_fields=["city"])
+    assert kept.count() == len(good)
+    assert sorted(r[0] for r in corrupt.collect()) == sorted(bad)
+
+
+def test_csv_round_trip_keeps_spaces_quotes_and_empty_text(spark, scratch):
+    from tarmac.plans.storage import export_csv_roundtrip
+
+    rows = [(" pad ", 1), ("", 2), (None, 3), ('say "hi", \\ ok', None)]
+    df = spark.createDataFrame(rows, "a string, b int")
+    assert sorted(map(str, export_csv_roundtrip(spark, df, f"{scratch}/csv").collect())) == sorted(map(str, df.collect()))
+
+
+def test_file_count_with_few_rows(spark, scratch):
+    from tarmac.sources.tables import write_repartitioned
+
+    for _ in range(2):
+        write_repartitioned(spark.range(5).repartition(5), f"{scratch}/files", 4)
+        assert table_detail(spark, f"{scratch}/files")["num_files"] == 4
+        assert spark.read.parquet(f"{scratch}/files").count() == 5

@@ -53,3 +53,24 @@ def test_late_rows_per_arrival_day(spark, scratch):
     assert spark_tz == "UTC"
     got = {str(r.arrival_date): (r.rows, r.late_rows, r.unparsed) for r in rows}
     assert got == {"2019-06-02": (2, 1, 0), "2019-06-03": (2, 0, 1)}
+
+
+def test_feed_reads_quotes_and_iso_times_only(spark, scratch):
+    import os
+
+    from tarmac.streaming.feed import ingest_flight_feed
+
+    os.makedirs(f"{scratch}/in")
+    # Lines made up for the test.
+    lines = [
+        '"1001","2019-06-04T12:30:15.123","5","Air ""X"" Co"', '"1002","2019-06-04T12:30","","Back\\slash"',
+        '"1003","12:30","1","A"', '"1004","2019-06-04","1","A"',
+    ]
+    with open(f"{scratch}/in/feed.csv", "w") as file:
+        file.write("\n".join(lines))
+    ingest_flight_feed(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
+    got = {r.flight_number: (str(r.departure_time), r.airline) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {
+        1001: ("2019-06-04 12:30:15.123000", 'Air "X" Co'), 1002: ("2019-06-04 12:30:00", "Back\\slash"),
+        1003: ("None", "A"), 1004: ("None", "A"),
+    }

@@ -49,7 +49,8 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     Repeated pairs are formatted as often as they occur; other columns are ignored.
     """
     none = F.expr("cast(array() as array<struct<role:string,text:string>>)")
-    turns = {c: F.transform(F.coalesce(F.col(c), none), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))) for c in ("chosen", "rejected")}
+    turn = lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))
+    turns = {c: F.coalesce(F.transform(c, turn), none) for c in ("chosen", "rejected")}
     shared = F.aggregate(
         F.arrays_zip("chosen", "rejected"),
         F.struct(F.lit(0).alias("n"), F.lit(True).alias("equal")),

@@ -188,10 +188,10 @@ def test_shards(spark, made_up, nothing, monkeypatch):
 
 
 def test_preferences(spark):
-    turn = lambda role, text: {"role": role, "text": text}
+    turn = lambda role, text: {"turn": 5, "role": role, "text": text}
     talk = [turn("system", "Be kind."), turn("user", "Hi"), turn("assistant", "Hello!")]
     rows = [(1, talk, [*talk[:2], turn("assistant", "No."), turn("user", None)]), (2, talk, talk), (3, None, talk), (4, [], None)]
-    schema = "pair_id long, chosen array<struct<role:string,text:string>>, rejected array<struct<role:string,text:string>>"
+    schema = "pair_id long, chosen array<struct<turn:int,role:string,text:string>>, rejected array<struct<turn:int,role:string,text:string>>"
     got = {r.pair_id: r for r in preferences.format_preferences(spark.createDataFrame(rows, schema)).collect()}
     assert got[1].prompt == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n"
     trained = lambda text, spans: [text[s.start : s.end] for s in spans]

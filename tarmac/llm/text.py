@@ -1,7 +1,7 @@
 """Whole documents as byte buffers: words, span fingerprints and content-chosen anchors in numpy.
 
-Text operators read Arrow batches of strings. ``text_blocks`` cuts a batch into blocks of a few
-megabytes, so a task's memory does not follow the batch, and never cuts a document. Words are
+Text operators read Arrow batches of strings. ``text_blocks`` cuts a batch into blocks of about
+a megabyte, so a task's memory does not follow the batch, and never cuts a document. Words are
 maximal runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage
 return. A null text counts as an empty one.
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

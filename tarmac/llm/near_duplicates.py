@@ -8,9 +8,12 @@ threshold leave. The rest are compared on their full sets. A pair at the thresho
 band about three times in a million.
 
 Groups of thousands of copies are never expanded into all pairs. First each member of a band's group
-is compared with the group's centre, the class that shares most with others. Members that this links need no comparison with each other;
-only members whose components still differ are then compared with the others of their group. So all
-links between different components are found.
+is compared with the group's centre, the class that shares most with others. Members that this
+leaves outside the centre's component may still be linked with one another or with its other
+members. Shingles are put in one order for the group, those that the centre lacks first: two sets
+at the threshold must share a shingle near the start of that order, and how near follows from both
+sizes. An edited copy that is too far from the centre starts with shingles of its own edits, so it
+meets only texts with the same edits. This filter is exact: no link between components is lost.
 
 Words are lower-cased; null and blank texts have no shingles and are linked with nothing; texts
 under five words count as one shingle. Repeated rows belong to one class.
@@ -34,6 +37,8 @@ BANDS, ROWS = 24, 4
 MINIMA = BANDS * ROWS
 CHANCE = 0.25
 SLACK = 0.25
+SIZE_STEP = 0.03
+BOTH, WAITS, VISITS = 0, 1, 2
 SIGNATURE = "n_shingles long, node long, bands array<long>, low_bits array<long>"
 
 
@@ -76,20 +81,22 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / MINIMA - CHANCE) / (1 - CHANCE)
 
 
+def _sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    sets: list[np.ndarray] = []
+    for block in text_blocks(texts, lower=True):
+        prints, bounds = distinct(*shingles(block))
+        sets += [prints[x:y] for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
+    return sets
+
+
 def _confirmed(threshold: float):
     percent = round(threshold * 100)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sets: list[np.ndarray] = []
-                for block in text_blocks(batch.column(name), lower=True):
-                    prints, bounds = distinct(*shingles(block))
-                    sets += [prints[x:y] for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
-                sides.append(sets)
             keep = []
-            for a, b in zip(*sides, strict=True):
+            for a, b in zip(_sets(batch.column("text_a")), _sets(batch.column("text_b")), strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -97,6 +104,74 @@ def _confirmed(threshold: float):
     return rows
 
 
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    return (np.log(sizes) / SIZE_STEP).astype(np.int64)
+
+
+def leading_shingles(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of which a set shares at least one with any set of its group that it is linked to.
+
+    Shingles stand in one order for the group, those that ``centre`` lacks first. If the first shared
+    one has ``k`` before it, at most ``len(own) - k`` are shared, which is enough only for partners up
+    to a certain size. Returned are the shingles, whether the centre lacks them, and that size.
+    """
+    lacking = ~np.isin(own, centre)
+    order = np.lexsort((mix(own), ~lacking))
+    size = len(own)
+    reach = ((size - np.arange(size)) * (100 + percent) - size * percent) // percent
+    order = order[: np.count_nonzero(100 * reach >= percent * size)]
+    return own[order], lacking[order], reach[: len(order)]
+
+
+def _meeting_points(threshold: float):
+    """Rows by which members of a group meet: equal ``place``, and each one's size within the other's reach.
+
+    Shingles that the centre lacks are places by themselves. The centre's own shingles are common in
+    the group, so there the size class of the text belongs to the place: each member waits at its own
+    class, and members outside the centre's component visit the classes that are within their reach.
+    """
+    percent = round(threshold * 100)
+
+    def member(node: int, component: int, centre: int, main: int, own: np.ndarray, other: np.ndarray):
+        prints, lacking, reach = leading_shingles(own, other, percent)
+        prints = mix(prints + np.array([centre]).astype(np.uint64))
+        common, far = prints[~lacking], reach[~lacking]
+        places, reaches, roles = [prints[lacking]], [reach[lacking]], [BOTH]
+        if len(common):
+            places.append(mix(common + _size_class(np.array([len(own)])).astype(np.uint64)))
+            reaches.append(far)
+            roles.append(WAITS)
+            if component != main:
+                least = _size_class(np.array([-(-percent * len(own) // 100)]))[0]
+                classes = _size_class(far) - least + 1
+                which = np.repeat(np.arange(len(far)), classes)
+                step = np.arange(len(which)) - np.repeat(np.cumsum(classes) - classes, classes)
+                places.append(mix(common[which] + (least + step).astype(np.uint64)))
+                reaches.append(far[which])
+                roles.append(VISITS)
+        role = np.repeat(np.array(roles, dtype=np.int32), [len(x) for x in places])
+        place = np.concatenate(places).view(np.int64)
+        same = [np.full(len(place), x) for x in (node, component, len(own))]
+        return place, *same, np.concatenate(reaches), role
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["place", "node", "component", "size", "reach", "role"]
+        for batch in batches:
+            ids = [batch.column(c).to_numpy() for c in ("node", "component", "centre", "main")]
+            ready: list[tuple] = []
+            n = 0
+            for values in zip(*ids, _sets(batch.column("text_a")), _sets(batch.column("text_b")), strict=True):
+                ready.append(member(*values))
+                n += len(ready[-1][0])
+                if n > 100_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*ready, strict=True)], names=names)
+                    ready, n = [], 0
+            if ready:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*ready, strict=True)], names=names)
+
+    return rows
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each document's group of near copies.
 
@@ -123,37 +198,48 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = stored(docs.select("key", "text").join(members.select("key", "node").distinct(), "key").dropDuplicates(["node"]), "candidates")
 
     def links(pairs: DataFrame) -> DataFrame:
-        """Pairs that pass the estimate and then the comparison of their full sets."""
-        close = pairs.where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= threshold - SLACK)
+        """Pairs whose full sets are similar enough."""
         side = lambda s: texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
         return (
-            close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(_confirmed(threshold), "a long, b long")
         )
 
-    to_centre = members.where("node <> centre.node").select(
-        F.col("node").alias("a"), F.col("centre.node").alias("b"),
-        F.col("low_bits").alias("bits_a"), F.col("centre.low_bits").alias("bits_b"),
-    )
-    found = stored(links(to_centre), "links")
+    apart = members.where("node <> centre.node")
+    to_centre = apart.where(estimated_similarity(F.col("low_bits"), F.col("centre.low_bits")) >= threshold - SLACK)
+    found = stored(links(to_centre.select(F.col("node").alias("a"), F.col("centre.node").alias("b"))), "links")
     components = stored(connected_components(found), "components")
 
     placed = stored(
-        members.join(components, "node", "left").select(
-            "band", "node", "low_bits", F.col("centre.node").alias("centre"), F.coalesce("component", "node").alias("component")
-        ), "placed-members",
+        apart.select("node", F.col("centre.node").alias("centre")).distinct()
+        .join(components, "node", "left")
+        .join(components.select(F.col("node").alias("centre"), F.col("component").alias("main")), "centre", "left")
+        .select("node", "centre", F.coalesce("component", "node").alias("component"), F.coalesce("main", "centre").alias("main")),
+        "placed-members",
+    )
+    open_groups = placed.groupBy("centre").agg(F.count("*").alias("n"), F.max(F.expr("component <> main")).alias("open"))
+    meeting = stored(
+        placed.join(open_groups.where("open and n > 1").select("centre"), "centre")
+        .join(texts.withColumnRenamed("text", "text_a"), "node")
+        .join(texts.select(F.col("node").alias("centre"), F.col("text").alias("text_b")), "centre")
+        .select("node", "component", "centre", "main", "text_a", "text_b")
+        .mapInArrow(_meeting_points(threshold), "place long, node long, component long, size long, reach long, role int"),
+        "meeting-points",
     )
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    split = placed.join(main.select("band", F.col("main.component").alias("main")), "band")
-    side = lambda df, s: df.select(
-        "band", F.col("node").alias(s), F.col("low_bits").alias(f"bits_{s}"), F.col("component").alias(f"component_{s}"),
-        F.col("main").alias(f"main_{s}"), "centre",
+    # The largest component of a place needs no comparison within itself.
+    parts = meeting.groupBy("place", "component").agg(F.count("*").alias("n"))
+    mixed = (
+        parts.groupBy("place").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1").select("place", F.col("main.component").alias("main"))
     )
+    meeting = stored(meeting.join(mixed, "place"), "mixed-places")
+    side = lambda df, s: df.select("place", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "size", "reach")))
     across = (
-        side(split.where("component <> main"), "a").join(side(split, "b").drop("centre"), "band")
-        .where("component_a <> component_b and (component_b = main_b or a < b) and a <> centre and b <> centre")
+        side(meeting.where(f"role = {VISITS} or role = {BOTH} and component <> main"), "a")
+        .join(side(meeting.where(f"role <> {VISITS}"), "b"), "place")
+        .where("component_a <> component_b and size_a <= reach_b and size_b <= reach_a")
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
     more = stored(links(across), "more-links")
     if not more.isEmpty():

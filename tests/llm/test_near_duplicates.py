@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tarmac.llm import near_duplicates
@@ -50,6 +51,36 @@ def test_groups(spark, tmp_path):
     assert len({g for _, _, g, _ in got}) < len(texts) - 30
 
 
+def test_links_far_from_the_centre(spark, tmp_path):
+    """Many copies of one made-up text, some too far from it but linked with one another."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    edited = lambda words, n: [rng.choice(["", "x", "y z"]) + f"e{rng.randrange(10**6)}" if i in places else w
+                               for places in [set(rng.sample(range(len(words)), n))] for i, w in enumerate(words)]
+    texts = [" ".join(edited(base, rng.randrange(8))) for _ in range(60)]
+    for _ in range(25):
+        far = edited(base, rng.randint(3, 14))
+        far = far[: len(far) - rng.randrange(25)]
+        texts += [" ".join(edited(far, rng.randrange(4))) for _ in range(4)]
+    rng.shuffle(texts)
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {tuple(r) for r in near_duplicates.run_near_duplicates(spark, str(tmp_path)).collect()}
+    assert got == expected(texts, 85)
+    assert 10 < len({g for _, _, g, _ in got}) < len(texts) - 40
+
+
+def test_linked_sets_share_a_leading_shingle():
+    rng = np.random.default_rng(5)
+    for _ in range(3000):
+        universe = rng.integers(0, 2**63, 60, dtype=np.uint64)
+        a, b = (universe[rng.random(60) < share] for share in rng.uniform(0.75, 1, 2))
+        centre = universe[rng.random(60) < 0.7]
+        if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
+            (s, _, reach), (t, _, back) = (near_duplicates.leading_shingles(x, centre, 80) for x in (a, b))
+            both, i, j = np.intersect1d(s, t, return_indices=True)
+            assert np.any((reach[i] >= len(b)) & (back[j] >= len(a)))
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "a b c d e f", 5), (1, "a b c d e f", 5), (None, "a b c d e f", 6), (None, None, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key long")

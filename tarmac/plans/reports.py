@@ -12,13 +12,20 @@ from tarmac.operators.joins import join_group_average
 from tarmac.operators.profile import cleansing_funnel, validate_table
 from tarmac.operators.relational import drop_incomplete_rows, keyed_sample, keyed_split
 from tarmac.plans.inputs import load
-from tarmac.sources.tables import describe_schema
+from tarmac.session import work_path
+from tarmac.sources.tables import describe_schema, overwrite_table, register_table
+from tarmac.sources.views import query_views
 
 #: 12-hour clock timestamps of the crime reports, month first.
 CRIME_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 #: ISO local timestamps of the page-view counts.
 PAGE_VIEW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 PAGE_VIEW_COLUMNS = ["timestamp", "site", "requests"]
+#: Flights and cancellations per carrier name.
+CANCELLED_BY_CARRIER = """
+select c.carrier_nm, count(*) as flights, count(case when f.cancelled = '1.00' then 1 end) as cancelled
+from flights f left join flight_db.carrier_master c on f.carrier_cd = c.carrier_cd group by c.carrier_nm
+"""
 
 
 def crimes_by_type_and_hour(crimes: DataFrame) -> DataFrame:
@@ -85,6 +92,16 @@ def run_diamond_price_by_cut_color(spark: SparkSession, tables: str) -> DataFram
     return diamond_price_by_cut_color(load(spark, tables, "diamonds"))
 
 
+def run_query_views(
+    spark: SparkSession, tables: str, sql: str = CANCELLED_BY_CARRIER, db: str = "flight_db", out: str | None = None
+) -> DataFrame:
+    """Answer ``sql`` over the flight history, visible as ``flights``, and the registered carrier table."""
+    out = out or work_path(spark, "carrier_master")
+    overwrite_table(load(spark, tables, "carrier_master"), out)
+    register_table(spark, db, "carrier_master", out)
+    return query_views(spark, sql, flights=load(spark, tables, "flight_history"))
+
+
 def run_join_group_average(spark: SparkSession, tables: str) -> DataFrame:
     """Each diamond with the mean price of every cut of its color."""
     return diamond_color_averages(load(spark, tables, "diamonds"))
@@ -213,3 +230,5 @@ UNION ALL SELECT 'not_null_timestamp', CAST(zt AS VARCHAR), zt = 0 FROM c
 UNION ALL SELECT 'not_null_site', CAST(zs AS VARCHAR), zs = 0 FROM c
 UNION ALL SELECT 'no_blank_requests', CAST(br AS VARCHAR), br = 0 FROM c
 """
+
+QUERY_VIEWS_SQL = CANCELLED_BY_CARRIER.replace("flight_db.", "").replace("from flights", "from flight_history")

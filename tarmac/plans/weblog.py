@@ -7,10 +7,11 @@ is only ever read through ``try_cast``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import hour_of_day
+from tarmac.functions.numeric import as_number
 from tarmac.operators.relational import filter_range, top_k
 from tarmac.plans.inputs import load
 from tarmac.session import work_path
@@ -58,6 +59,44 @@ def clock_hours(log: DataFrame, zone: str = "GMT") -> DataFrame:
     return log.select("time").distinct().select("time", hour_of_day("time", zone).alias("hour"))
 
 
+def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client: requests at most ``gap_minutes`` apart, across midnight.
+
+    Rows without a real date and time are left out. Requests in one slot of ``gap_minutes`` always
+    belong together, so sessions are found among slots. The window thus sorts at most a few rows a
+    day for each client, however many requests a client makes.
+    """
+    real = F.col("date").rlike(r"^\d{4}-\d\d-\d\d$") & F.col("time").rlike(r"^\d{1,2}:\d\d(:\d\d)?$")
+    at = F.when(real, F.concat_ws(" ", "date", "time")).try_cast("timestamp_ntz")
+    second = F.unix_date(F.to_date("at")) * F.lit(86400).cast("long") + F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")
+    code = as_number("code")
+    gap = gap_minutes * 60
+    visits = (
+        log.select("ip", "accession", at.alias("at"), ((code >= 500) & (code < 600)).alias("error"))
+        .where("at is not null").withColumn("second", second)
+        .groupBy("ip", F.floor(F.col("second") / gap).alias("slot"), "accession")
+        .agg(
+            F.min("at").alias("started"), F.max("at").alias("ended"), F.min("second").alias("first"),
+            F.max("second").alias("last"), F.count("*").alias("requests"), F.count_if("error").alias("errors"),
+        )
+    )
+    slots = visits.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    order = Window.partitionBy("ip").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True))
+    slots = slots.withColumn("opens", opens).select(
+        F.col("ip").alias("client"), F.col("slot").alias("at_slot"), F.count_if("opens").over(order).alias("session")
+    )
+    documents = (
+        visits.join(slots, F.col("ip").eqNullSafe(F.col("client")) & (F.col("slot") == F.col("at_slot")))
+        .groupBy("ip", "session", "accession")
+        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    )
+    return documents.groupBy("ip", "session").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"),
+        F.count("accession").alias("documents"), F.sum("errors").alias("errors"),
+    ).drop("session")
+
+
 # ----------------------------------------------------------------------- jobs
 
 
@@ -115,6 +154,11 @@ def run_distinct_ips_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_ips_per_day(load(spark, tables, "web_log"))
 
 
+def run_client_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each client's visits: start, end, requests, distinct documents and server errors."""
+    return client_sessions(load(spark, tables, "web_log"))
+
+
 def run_client_errors(spark: SparkSession, tables: str) -> DataFrame:
     """Web-log requests with a 4xx code: ip, code, extention."""
     return client_errors(load(spark, tables, "web_log"))
@@ -156,6 +200,17 @@ MOST_ACTIVE_IPS_SQL = """
 SELECT ip, COUNT(*) AS count FROM web_log GROUP BY ip ORDER BY count DESC, ip
 """
 
+CLIENT_SESSIONS_SQL = r"""
+WITH r AS (SELECT ip, accession, TRY_CAST(code AS DOUBLE) AS code,
+    CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d') AND regexp_full_match(time, '\d{1,2}:\d\d(:\d\d)?')
+    THEN TRY_CAST(date || ' ' || lpad(split_part(time, ':', 1), 2, '0') || substr(time, strpos(time, ':')) ||
+         CASE WHEN length(time) < 6 THEN ':00' ELSE '' END AS TIMESTAMP) END AS ts FROM web_log),
+g AS (SELECT *, ts - LAG(ts) OVER (PARTITION BY ip ORDER BY ts) <= INTERVAL 30 MINUTE AS goes_on FROM r WHERE ts IS NOT NULL),
+s AS (SELECT *, COUNT(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY ip ORDER BY ts) AS session FROM g)
+SELECT ip, MIN(ts) AS started, MAX(ts) AS ended, COUNT(*) AS requests, COUNT(DISTINCT accession) AS documents,
+       COUNT(*) FILTER (WHERE code >= 500 AND code < 600) AS errors FROM s GROUP BY ip, session
+"""
+
 CLIENT_ERRORS_SQL = """
 SELECT ip, code, extention FROM web_log
 WHERE TRY_CAST(code AS DOUBLE) >= 400 AND TRY_CAST(code AS DOUBLE) < 500

@@ -34,6 +34,8 @@ def _norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -76,6 +76,9 @@ def test_reports_match_reference_sql(spark, folder, job, sql):
 
 
 EXTRA = [
+    (weblog.run_client_sessions, weblog.CLIENT_SESSIONS_SQL),
+    (reports.run_query_views, reports.QUERY_VIEWS_SQL),
+    (modeling.run_encoded_feature_table, modeling.ENCODED_FEATURE_TABLE_SQL),
     (storage.run_write_csv_export, storage.WRITE_CSV_EXPORT_SQL),
     (storage.run_append_table, storage.APPEND_TABLE_SQL),
     (storage.run_register_table, storage.REGISTER_TABLE_SQL),

@@ -82,10 +82,37 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+#: Characters of an account number by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
 def _iban_rest(account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
 
 
+def _account(found: str) -> str:
+    """The account number that ``found`` starts with, without the words after it; else its first word.
+
+    Countries without a known size have the longest account whose check digits are right.
+    """
+    size = IBAN_SIZES.get(found[:2].upper())
+    ends = [i for i, c in enumerate(found) if c == " "]
+    for end in [len(found), *reversed(ends)]:
+        account = found[:end].replace(" ", "").upper()
+        if len(account) == (size or len(account)) and _iban_rest(account) == 1:
+            return found[:end]
+    return found[: ends[0]] if ends else found
+
+
 def _in_place(shape: str, characters: str) -> str:
     """Put new letters and digits where those of ``shape`` stand."""
     rest = iter(characters)
@@ -157,18 +184,19 @@ def replace_private(text: str, key: bytes) -> tuple[str, int]:
     passed over.
     """
     count, parts, done = 0, [], 0
-
-    def pseudonym(match: re.Match) -> str:
-        nonlocal count
-        new = RULES[match.lastgroup](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-
     while hint := HINT.search(text, done):
         start = max(done, text.rfind("\n", done, hint.start()) + 1)
         end = text.find("\n", hint.end())
         end = len(text) if end < 0 else end
-        parts += text[done:start], PATTERN.sub(pseudonym, text[start:end])
+        parts.append(text[done:start])
+        line, at = text[start:end], 0
+        while match := PATTERN.search(line, at):
+            value = _account(match[0]) if match.lastgroup == "iban" else match[0]
+            new = RULES[match.lastgroup](value, key)
+            count += new is not None
+            parts += line[at : match.start()], value if new is None else new
+            at = match.start() + len(value)
+        parts.append(line[at:])
         done = end
     return "".join([*parts, text[done:]]), count
 

@@ -115,6 +115,22 @@ def test_pseudonyms_keep_format_and_links():
         assert replace(other) == (other, 0)
 
 
+def test_accounts_end_before_the_next_word():
+    # Account numbers and the card number are made up or stand in public examples of the format.
+    accounts = ["NO9386011117947", "BE68539007547034", "AT611904300234573201", "DE89370400440532013000", "ES9121000418450200051332", "PL61109010140000071219812874"]
+    accounts += [f"{c}{98 - pseudonyms._iban_rest(f'{c}00{body}'):02d}{body}" for c, body in (("SE", "5" * 20), ("FR", "20041010050500013M02606"))]
+    for account in accounts:
+        grouped = " ".join(account[i : i + 4] for i in range(0, len(account), 4))
+        alone, count = pseudonyms.replace_private(account, b"k")
+        assert count == 1 and alone != account and pseudonyms._iban_rest(alone) == 1
+        for shape in (account, grouped):
+            for after in (" de", " a", " from here on", " 12", " 4539 1488 0343 6467"):
+                new, count = pseudonyms.replace_private(f"to {shape}{after}", b"k")
+                card = pseudonyms.replace_private(after, b"k")
+                assert new.replace(" ", "") == f"to{alone}{card[0]}".replace(" ", "") and count == 1 + card[1]
+    assert pseudonyms.replace_private("be12 4539 1488 0343 6467", b"k")[1] == 1
+
+
 def test_pseudonymize_keeps_rows(spark, made_up, nothing):
     path, rows, _ = made_up
     got = pseudonyms.run_pseudonymize(spark, path).collect()

@@ -13,7 +13,10 @@ their words. A second gate adapts to the document: it starts from the shares of
 training corpus and shifts with every word towards those that use the word more than others do. So a
 document's probability is a mixture over languages, and its own language label is never read.
 
-The tables have a fixed size, set by ``TABLE_BITS``; the word counts behind them cover all training texts.
+What the model holds grows with the training texts. Words lie in a Spark table where those that start
+alike stand together, so the counts after a start of ``START`` characters or more are taken from its own
+words, exactly. Shorter starts and the last few bytes have tables that every task reads, each sized by
+the distinct contexts counted in the words.
 
 Nulls count as empty texts, which have the end mark only. Repeated rows are counted as often as they
 occur and scored alike.
@@ -22,6 +25,7 @@ occur and scored alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,10 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import documents, row_key, stored, with_columns
 from tarmac.llm.text import mix, text_blocks
 
-TABLE_BITS = 21
 CONTEXTS = 5
+START = 4
+LEAST_BITS = 14
+SAMPLED_BITS = 4
 GATES = 12 * 4
 STEPS = 33
 CHUNK = 1 << 20
@@ -68,7 +74,7 @@ class Spelling:
     held; ``inside`` leads from every byte of every word to its start.
     """
 
-    def __init__(self, words: pa.Array):
+    def __init__(self, words: pa.Array, counts: np.ndarray):
         block = next(text_blocks(words, limit=1 << 62))
         data = block.data.copy()
         data[block.ends] = 32
@@ -85,47 +91,96 @@ class Spelling:
             context = (context << np.uint64(8)) | before
             self.contexts.append(mix(context + np.uint64(back << 40)))
         self.contexts.append(mix(sums[first] - before_word[first]))
-
-    def weights(self, counts: np.ndarray) -> np.ndarray:
-        """How often each start occurs, given the words' counts."""
-        return np.bincount(self.inside, weights=np.repeat(counts, self.sizes), minlength=len(self.data))
-
-    def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each of a byte's eight bits its values and its slots in the contexts' tables."""
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        #: Whether all words that share the context are among these words.
+        self.whole = (characters[1:] - np.repeat(characters[self.starts], self.sizes))[first] > START
+        #: How often each start occurs.
+        self.weights = np.bincount(self.inside, weights=np.repeat(counts, self.sizes), minlength=len(self.data))
+
+    def distinct(self) -> list[np.ndarray]:
+        """For each context a sample, chosen by hash, of its distinct pairs with the byte that follows."""
+        pairs = [mix(c + self.data) for c in self.contexts]
+        pairs[-1] = pairs[-1][~self.whole]
+        return [np.unique(p[p >> np.uint64(64 - SAMPLED_BITS) == 0]) for p in pairs]
+
+    def bits(self, sizes: list[int]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each of a byte's eight bits its values and its slots in the contexts' tables.
+
+        Then come the zeros and ones that these words have after each start. ``sizes`` has the tables'
+        sizes as powers of two.
+        """
         node = np.ones(len(self.data), dtype=np.uint64)
+        offsets = np.cumsum([0, *(1 << b for b in sizes[:-1])])
+        siblings = self.contexts[-1] & ~np.uint64(255) | self.data
+        order = np.argsort(siblings)
+        siblings, weights = siblings[order], self.weights[order]
         for shift in range(7, -1, -1):
             bit = (self.data >> shift) & 1
             spread = node * np.uint64(0x9E3779B97F4A7C15)
-            yield bit, [((c ^ spread) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for c in self.contexts]
+            slots = [
+                ((c ^ spread) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - b)).astype(np.int64) + offset
+                for c, b, offset in zip(self.contexts, sizes, offsets, strict=True)
+            ]
+            group = siblings >> np.uint64(shift + 1)
+            new = np.append(True, group[1:] != group[:-1])
+            at, of = np.flatnonzero(new), np.empty(len(order), dtype=np.int64)
+            of[order] = np.cumsum(new) - 1
+            ones = np.add.reduceat(weights * bit[order], at)
+            zeros = np.add.reduceat(weights, at) - ones
+            yield bit, slots, zeros[of].astype(np.float32), ones[of].astype(np.float32)
             node = node << np.uint64(1) | bit
 
 
-def _chunks(words: pa.Array, *columns: np.ndarray) -> Iterator[tuple]:
-    for block in text_blocks(words, limit=CHUNK):
-        here = slice(block.first, block.first + len(block))
-        yield (Spelling(words[here]), *(c[here] for c in columns))
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Spelling]]:
+    """Sorted words in chunks that never part words with the same first ``START`` characters."""
+    rest: list[pa.Table] = []
+    for batch in chain(batches, [None]):
+        rest += [] if batch is None else [pa.Table.from_batches([batch])]
+        if not sum(map(len, rest)):
+            continue
+        table = pa.concat_tables(rest).combine_chunks()
+        words = table.column("word").combine_chunks()
+        ends = np.cumsum(np.asarray(pc.binary_length(words), dtype=np.int64) + 1)
+        starts = pc.utf8_slice_codeunits(words, 0, START)
+        edges = np.flatnonzero(np.asarray(pc.not_equal(starts[1:], starts[:-1]))) + 1
+        edges = np.append(edges, len(table)) if batch is None else edges
+        lo = 0
+        while lo < len(table) and (batch is None or ends[-1] - (ends[lo - 1] if lo else 0) >= CHUNK):
+            later = edges[edges > lo]
+            if not len(later):
+                break
+            enough = np.searchsorted(ends[later - 1], (ends[lo - 1] if lo else 0) + CHUNK)
+            hi = int(later[min(enough, len(later) - 1)])
+            part = table[lo:hi]
+            yield part, Spelling(words[lo:hi], part.column("trained").to_numpy())
+            lo = hi
+        rest = [table[lo:]]
 
 
 class Mixer:
     """Gated weights and the final correction, over given context counts."""
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
+    def __init__(self, counts: np.ndarray, sizes: list[int]):
+        self.counts, self.sizes = counts, sizes
         self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS, dtype=np.float32)
         self.speed = np.ones(GATES, dtype=np.float64)
         self.hits = np.zeros((GATES, STEPS, 2), dtype=np.float64)
 
     @classmethod
-    def trained(cls, counts: np.ndarray, weights: np.ndarray, hits: np.ndarray) -> Mixer:
-        mixer = cls(counts)
+    def trained(cls, counts: np.ndarray, sizes: list[int], weights: np.ndarray, hits: np.ndarray) -> Mixer:
+        mixer = cls(counts, sizes)
         mixer.weights, mixer.hits = weights, hits
         return mixer
 
-    def _mixed(self, slots: list[np.ndarray], bit: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _mixed(
+        self, slots: list[np.ndarray], whole: np.ndarray, exact: tuple[np.ndarray, np.ndarray], bit: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         votes = np.empty((CONTEXTS, len(slots[0])), dtype=np.float32)
         for i, at in enumerate(slots):
-            seen = self.counts[i].take(at)
+            seen = self.counts.take(at)
             zeros, ones = _COUNT_OF.take(seen & 0xFFFF), _COUNT_OF.take(seen >> 16)
+            if i == CONTEXTS - 1:
+                zeros, ones = np.where(whole, exact[0], zeros), np.where(whole, exact[1], ones)
             if bit is not None:
                 zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
             votes[i] = _stretch(ones, zeros)
@@ -137,11 +192,11 @@ class Mixer:
         step = np.clip(np.rint(mixed * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
         return votes, gate, mixed, step
 
-    def learn(self, words: pa.Array, counts: np.ndarray) -> None:
-        for spelling, count in _chunks(words, counts):
-            weight = spelling.weights(count)
-            for bit, slots in spelling.bits():
-                votes, gate, mixed, step = self._mixed(slots, bit)
+    def learn(self, batches: Iterator[pa.RecordBatch]) -> None:
+        for _, spelling in _chunks(batches):
+            weight = spelling.weights
+            for bit, slots, *exact in spelling.bits(self.sizes):
+                votes, gate, mixed, step = self._mixed(slots, spelling.whole, exact, bit)
                 self.hits += np.bincount((gate * STEPS + step) * 2 + bit, weights=weight, minlength=self.hits.size).reshape(self.hits.shape)
                 p = _squash(mixed)
                 error = weight * (bit - p)
@@ -149,21 +204,19 @@ class Mixer:
                 for i in range(CONTEXTS):
                     self.weights[:, i] += np.bincount(gate, weights=error * votes[i], minlength=GATES) / self.speed
 
-    def score(self, words: pa.Array) -> np.ndarray:
-        """Log10 probability of each word."""
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        """The words in chunks, with the log10 probability of each."""
         states = np.arange(STEPS) - STEPS // 2
         prior = _squash(states / 2)
         ones = (self.hits[..., 1] + 8 * prior) / (self.hits.sum(axis=-1) + 8)
         fixed = np.log(ones / (1 - ones)).astype(np.float32)
-        out = []
-        for (spelling,) in _chunks(words):
+        for part, spelling in _chunks(batches):
             total = np.zeros(len(spelling.data), dtype=np.float64)
-            for bit, slots in spelling.bits():
-                _, gate, mixed, step = self._mixed(slots, None)
+            for bit, slots, *exact in spelling.bits(self.sizes):
+                _, gate, mixed, step = self._mixed(slots, spelling.whole, exact, None)
                 final = np.clip((mixed + fixed[gate, step]) / 2, -16, 16)
                 total -= np.logaddexp(0, np.where(bit == 1, -final, final))
-            out.append(np.add.reduceat(total[spelling.inside], spelling.starts))
-        return np.concatenate(out) / np.log(10) if out else np.zeros(0)
+            yield part, np.add.reduceat(total[spelling.inside], spelling.starts) / np.log(10)
 
 
 POSTINGS = "block long, word string, " + ", ".join(f"c{k} long" for k in range(CLASSES)) + ", docs binary, counts binary, keys array<long>"
@@ -226,22 +279,41 @@ def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def train(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
+def table_sizes(words: DataFrame) -> list[int]:
+    """The size of each context's table as a power of two, from the distinct contexts in ``words``.
+
+    A byte after a context has up to eight slots, most of them shared with other bytes.
+    """
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(0, dtype=np.uint64)] * CONTEXTS
+        for _, spelling in _chunks(batches):
+            found = [np.union1d(a, b) for a, b in zip(found, spelling.distinct(), strict=True)]
+        for i, pairs in enumerate(found):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), i)), pa.array(pairs.view(np.int64))], names=["context", "pair"])
+
+    pairs = dict(words.mapInArrow(sample, "context long, pair long").distinct().groupBy("context").count().collect())
+    return [max(LEAST_BITS, (pairs.get(i, 0) << SAMPLED_BITS + 3).bit_length()) for i in range(CONTEXTS)]
+
+
+def train(words: DataFrame) -> tuple[Broadcast, list[int], np.ndarray, np.ndarray]:
     """A model of ``words``, distinct ``word`` with their ``trained`` counts over 0.
 
-    Returns the context counts, as sent to the executors, the mixing weights and the final correction.
+    Words that start alike must stand together. Returns the context counts, as sent to the executors,
+    the tables' sizes, the mixing weights and the final correction.
     """
     words = words.select("word", "trained").coalesce(MODEL_PARTS)
-    size = 2 << TABLE_BITS
+    sizes = table_sizes(words)
+    size = sum(2 << b for b in sizes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((CONTEXTS, size), dtype=np.float64)
-        for batch in batches:
-            for spelling, n in _chunks(batch.column("word"), batch.column("trained").to_numpy()):
-                weight = spelling.weights(n)
-                for bit, slots in spelling.bits():
-                    for table, at in zip(tables, slots, strict=True):
-                        np.add.at(table, at * 2 + bit, weight)
+        tables = np.zeros(size, dtype=np.float64)
+        for _, spelling in _chunks(batches):
+            shared_starts = np.where(spelling.whole, 0, spelling.weights)
+            for bit, slots, *_ in spelling.bits(sizes):
+                for at in slots[:-1]:
+                    np.add.at(tables, at * 2 + bit, spelling.weights)
+                np.add.at(tables, slots[-1] * 2 + bit, shared_starts)
         for number, part in enumerate(tables.reshape(-1, SLICE)):
             if part.any():
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part.astype(np.float32).tobytes()])], names=["slice", "counts"])
@@ -250,17 +322,16 @@ def train(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
         total = sum(np.frombuffer(p.as_py(), dtype=np.float32).astype(np.float64) for p in parts.column("counts"))
         return pa.table({"slice": parts.column("slice")[:1], "counts": [_packed(total).tobytes()]})
 
-    counts = np.zeros((CONTEXTS * size // SLICE, SLICE // 2), dtype=np.uint32)
+    counts = np.zeros((size // SLICE, SLICE // 2), dtype=np.uint32)
     sums = words.mapInArrow(count, "slice long, counts binary").groupBy("slice").applyInArrow(add, "slice long, counts binary")
     for number, part in sums.collect():
         counts[number] = np.frombuffer(part, dtype=np.uint32)
-    shared = words.sparkSession.sparkContext.broadcast(counts.reshape(CONTEXTS, -1))
+    shared = words.sparkSession.sparkContext.broadcast(counts.ravel())
     del counts
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(shared.value)
-        for batch in batches:
-            mixer.learn(batch.column("word"), batch.column("trained").to_numpy())
+        mixer = Mixer(shared.value, sizes)
+        mixer.learn(batches)
         yield pa.RecordBatch.from_arrays(
             [pa.array([a.astype(np.float64).tobytes()]) for a in (mixer.weights, mixer.speed, mixer.hits)], names=["weights", "speed", "hits"]
         )
@@ -270,7 +341,7 @@ def train(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
         own = np.frombuffer(row.speed).reshape(-1, 1)
         weights, speed = weights + own * np.frombuffer(row.weights).reshape(weights.shape), speed + own
         hits += np.frombuffer(row.hits).reshape(hits.shape)
-    return shared, (weights / np.maximum(speed, 1e-9)).astype(np.float32), hits
+    return shared, sizes, (weights / np.maximum(speed, 1e-9)).astype(np.float32), hits
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -299,12 +370,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("trained"), F.lit(0)), F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in by_class]
     ).first()
     shares = [(n + 0.1) / (total + 0.1 * CLASSES) for n in shares]
-    counts, weights, hits = train(known)
+    counts, sizes, weights, hits = train(known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Mixer.trained(counts.value, weights, hits)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column("word")))], names=[*batch.schema.names, "model"])
+        for part, scores in Mixer.trained(counts.value, sizes, weights, hits).score(batches):
+            yield from part.append_column("model", pa.array(scores)).combine_chunks().to_batches()
 
     scored = words.mapInArrow(score, with_columns(words.schema, "model double"))
     share = [(F.col(c) + F.lit(p)) / (F.col("trained") + 1) for c, p in zip(by_class, shares, strict=True)]

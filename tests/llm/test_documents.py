@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -238,6 +239,40 @@ def test_scores(spark, made_up, nothing):
     assert mixing.run_score_documents(spark, nothing).count() == 0
 
 
+def test_counts_grow_with_the_words(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CHUNK", 50_000)
+    rng = random.Random(5)
+    made_up_words = lambda n: sorted({"".join(rng.choice("aeilnorstüß") for _ in range(rng.randint(1, 9))) for _ in range(n)})
+    frame = lambda w: spark.createDataFrame([(x, 1) for x in w], "word string, trained long").coalesce(1).sortWithinPartitions("word")
+    few, many = made_up_words(300), made_up_words(30_000)
+    sizes = mixing.table_sizes(frame(few)), mixing.table_sizes(frame(many))
+    assert sizes[0][3] < sizes[1][3] and sizes[0][4] < sizes[1][4]
+    # Counts after a word's start are those of all words with that start, in whatever batches they come.
+    counts = [1 + i % 5 for i in range(len(many))]
+    batches = pa.table({"word": many, "trained": counts}).to_batches(max_chunksize=700)
+    parts = list(mixing._chunks(iter(batches)))
+    assert [w for part, _ in parts for w in part.column("word").to_pylist()] == many and len(parts) > 1
+    want = Counter()
+    for word, n in zip(many, counts, strict=True):
+        spelled = f"{word} ".encode()
+        for i, byte in enumerate(spelled):
+            want[spelled[:i], byte >> 7] += n
+    checked = 0
+    for part, spelling in parts:
+        bit, _, zeros, ones = next(spelling.bits([14] * mixing.CONTEXTS))
+        at = 0
+        for word in part.column("word").to_pylist():
+            spelled = f"{word} ".encode()
+            for i in range(len(spelled)):
+                k = spelling.inside[at + i]
+                assert spelling.whole[k] == (len(spelled[: i + 1].decode(errors="replace")) > mixing.START)
+                if spelling.whole[k]:
+                    assert (zeros[k], ones[k]) == (want[spelled[:i], 0], want[spelled[:i], 1])
+                    checked += 1
+            at += len(spelled)
+    assert checked > 1000
+
+
 def test_pipeline(spark, made_up, nothing):
     path, rows, _ = made_up
     docs = spark.read.parquet(f"{path}/documents.parquet")

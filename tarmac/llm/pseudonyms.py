@@ -3,8 +3,8 @@
 A keyed Feistel network permutes each value within its own format, so a card number stays a valid
 card number, a date a date, and equal values get equal pseudonyms in every document without any
 shared table. Only values that validate are touched: card numbers and bank accounts by their check
-digits, dates by the calendar, network addresses by their range. Values under a label such as
-``token =`` keep their alphabet.
+digits, dates by the calendar, network addresses by their range. Values set under a label such as
+``token`` or ``password``, quoted or not, keep their alphabet.
 
 A null text stays null, an empty one empty; texts are read whole.
 """
@@ -25,19 +25,21 @@ ROUNDS = 8
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
 
+#: What stands between a label and its value. Without a quote only a value with a digit is a secret, as prose has colons too.
+_SETS = r"""["']?[^\S\n]*[=:][^\S\n]*(?:["']|(?=[^\s"'&,;<>]*\d))"""
 PATTERN = re.compile(
-    r"""(?P<secret>(?<=\b(?:token)\s=\s["'])[0-9A-Za-z+/_-]{16,}|(?<=\b(?:secret)\s=\s["'])[0-9A-Za-z+/_-]{16,}"""
-    r"""|(?<=\b(?:api_key)\s=\s["'])[0-9A-Za-z+/_-]{16,}|(?<=\b(?:password)\s=\s["'])[^\s"']{6,})"""
+    rf"""(?:token|secret|api[_-]?key){_SETS}(?P<secret>[0-9A-Za-z+/_-]{{16,}})"""
+    rf"""|password{_SETS}(?P<password>(?<=["'])[^\s"']{{6,}}|[^\s"'&,;<>]{{6,}})"""
     r"""|(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"""
     r"""|(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?\b)"""
-    r"""|(?P<date>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./-])\d{2}\5\d{4})(?![\d/-]|\.\d))"""
+    r"""|(?P<date>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./-])\d{2}\6\d{4})(?![\d/-]|\.\d))"""
     r"""|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"""
     r"""|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-]))"""
     r"""|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"""
-    r"""|(?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\10\d{4}\10\d{1,7}|\d{4}([ -])\d{6}\11\d{5})(?!\d))""",
+    r"""|(?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\11\d{4}\11\d{1,7}|\d{4}([ -])\d{6}\12\d{5})(?!\d))""",
     re.IGNORECASE,
 )
-HINT = re.compile(r"""[\d@]|=\s["']""")
+HINT = re.compile(r"""[\d@]|[=:][^\S\n]*["']""")
 
 
 def permute(number: int, size: int, key: bytes, kind: str) -> int:
@@ -173,7 +175,7 @@ def _secret(value: str, key: bytes) -> str:
 
 RULES: dict[str, Callable[[str, bytes], str | None]] = {
     "card": _card, "iban": _iban, "date": _date, "address": _address, "email": _email, "phone": _phone,
-    "ssn": lambda value, key: permute_text(value, key, "ssn"), "secret": _secret,
+    "ssn": lambda value, key: permute_text(value, key, "ssn"), "secret": _secret, "password": _secret,
 }
 
 
@@ -191,11 +193,12 @@ def replace_private(text: str, key: bytes) -> tuple[str, int]:
         parts.append(text[done:start])
         line, at = text[start:end], 0
         while match := PATTERN.search(line, at):
-            value = _account(match[0]) if match.lastgroup == "iban" else match[0]
-            new = RULES[match.lastgroup](value, key)
+            kind, start = match.lastgroup, match.start(match.lastgroup)
+            value = _account(match[kind]) if kind == "iban" else match[kind]
+            new = RULES[kind](value, key)
             count += new is not None
-            parts += line[at : match.start()], value if new is None else new
-            at = match.start() + len(value)
+            parts += line[at:start], value if new is None else new
+            at = start + len(value)
         parts.append(line[at:])
         done = end
     return "".join([*parts, text[done:]]), count

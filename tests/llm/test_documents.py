@@ -132,6 +132,19 @@ def test_accounts_end_before_the_next_word():
     assert pseudonyms.replace_private("be12 4539 1488 0343 6467", b"k")[1] == 1
 
 
+def test_secrets_under_labels():
+    # All secrets are made up.
+    replace = lambda t: pseudonyms.replace_private(t, b"k")
+    value, word = "Zx81kLmNopQr77sTuVwX", "abcdefGHIJKLmnopqrst"
+    new = replace(f'token = "{value}"')[0][9:-1]
+    assert new != value and len(new) == len(value)
+    for shape in ('token="{}"', "api_key: '{}'", 'access_token = "{}"', '{{"apiKey": "{}"}}', "CLIENT_SECRET={}", "token: {} and more", "password:'{}'", "?password={}&user=ann"):
+        assert replace(shape.format(value)) == (shape.format(new), 1)
+    assert replace(f"secret='{word}'")[1] == 1
+    for other in ("The secret: internationalization matters", "password: please ask", "token = next_token_from(stream)", "tokens: 12"):
+        assert replace(other) == (other, 0)
+
+
 def test_pseudonymize_keeps_rows(spark, made_up, nothing):
     path, rows, _ = made_up
     got = pseudonyms.run_pseudonymize(spark, path).collect()

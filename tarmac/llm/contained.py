@@ -11,8 +11,8 @@ verified by exact containment in the whole document.
 Items form a stated query set: they are sent to the executors in blocks of bounded size, and each
 block reads the documents once. Nothing is shuffled.
 
-Null and blank texts contain nothing and are contained nowhere. Items and documents under five words
-count as one shingle. Repeated rows give repeated pairs. An item spread over distant parts of a
+Null and blank texts contain nothing and are contained nowhere. An item under five words is one shingle
+and is looked for among the documents' shingles of its own length. Repeated rows give repeated pairs. An item spread over distant parts of a
 document is not looked for.
 """
 
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.shingles import distinct, permuted, shingles
 from tarmac.llm.tables import documents
-from tarmac.llm.text import text_blocks
+from tarmac.llm.text import Block, text_blocks
 
+WORDS = 5
 MINIMA = 48
 SMALLEST = 8
 BLOCK_OF_ITEMS = 16 << 20
@@ -40,10 +41,17 @@ class ItemIndex:
 
     def __init__(self, texts: list[str]):
         self.items: list[np.ndarray] = []
+        lengths = []
         for block in text_blocks(pa.array(texts, pa.string()), lower=True):
             prints, bounds = distinct(*shingles(block))
             self.items += [prints[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        sizes = np.array([len(i) for i in self.items])
+            words = block.words()
+            lengths += (words.hi - words.lo).tolist()
+        #: Items of one to four words, by their length.
+        self.short = {
+            n: self._sorted([(self.items[i][0], i) for i, length in enumerate(lengths) if length == n]) for n in range(1, WORDS) if n in lengths
+        }
+        sizes = np.array([len(item) if length >= WORDS else 0 for item, length in zip(self.items, lengths, strict=True)])
         small = np.flatnonzero((sizes > 0) & (sizes <= SMALLEST))
         self.small = self._sorted([(p, i) for i in small for p in self.items[i]])
         self.classes = {}
@@ -72,6 +80,14 @@ class ItemIndex:
                 hi = np.searchsorted(values, minima[at], side="right")
                 yield from ((int(at), int(i)) for i in items[lo[at] : hi])
 
+    def short_pairs(self, block: Block) -> set[tuple[int, int]]:
+        """Documents of the block and the items under five words that they contain."""
+        pairs = set()
+        for n, wanted in self.short.items():
+            prints, bounds = shingles(block, n)
+            pairs.update((int(np.searchsorted(bounds, at, side="right")) - 1, i) for at, i in self._matches(wanted, prints))
+        return pairs
+
     def candidates(self, prints: np.ndarray) -> set[tuple[int, int, int]]:
         """Passages, as shingle ranges, and the items they may contain."""
         found = {(at, at + 1, i) for at, i in self._matches(self.small, prints)}
@@ -116,7 +132,7 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = 0.8) ->
                             int(np.searchsorted(bounds, min(hi, len(prints)), side="left")),
                         )
                     }
-                    found = []
+                    found = [(doc_ids[block.first + doc].as_py(), ids[item], 1.0) for doc, item in sorted(index.short_pairs(block))]
                     for doc, item in sorted(pairs):
                         share = float(np.isin(index.items[item], prints[bounds[doc] : bounds[doc + 1]]).mean())
                         if share >= threshold:

@@ -79,6 +79,13 @@ def test_contained_items(spark, made_up, nothing):
     assert contained.run_find_contained(spark, nothing).count() == 0
 
 
+def test_short_items_inside_documents(spark):
+    docs = [(1, "well a tiny  ONE stands here in the middle"), (2, "tiny one"), (3, "one tiny thing"), (4, "here"), (5, None), (6, "so tiny one, or a tiny one two three four")]
+    items = [(1, "Tiny one"), (2, "here"), (3, "one two three four"), (4, "one two three four five"), (5, " ")]
+    got = contained.find_contained(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0), (4, 2, 1.0), (6, 1, 1.0), (6, 3, 1.0)]
+
+
 def test_quality_counts_and_verdicts(spark, made_up, nothing):
     path, rows, _ = made_up
     got = {(r.doc_id, r.n_words): r for r in divergence.run_judge_quality(spark, path).collect()}

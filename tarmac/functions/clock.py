@@ -31,3 +31,16 @@ def hour_of_day(c: str | Column, zone: str = "GMT", day: str = "1970-01-01") ->
     """
     ts = F.try_to_timestamp(F.concat(F.lit(day + " "), column(c)), F.lit("yyyy-MM-dd H:mm[:ss]"))
     return F.hour(F.from_utc_timestamp(ts, zone))
+
+
+def minute_number(year: str, month: str, day: str, hhmm: str) -> Column:
+    """Minutes from 1970 to a local date and ``HHMM`` clock held as text; null unless both are real."""
+    numbers = [as_number(c) for c in (year, month, day, hhmm)]
+    whole = [n.try_cast("int") for n in numbers]
+    real = F.lit(True)
+    for n, w in zip(numbers, whole, strict=True):
+        real = real & (n == w)
+    y, m, d, clock = whole
+    at = F.when(real & (clock >= 0), F.try_make_timestamp_ntz(y, m, d, F.floor(clock / 100).cast("int"), clock % 100, F.lit(0)))
+    # A clock of 60 minutes or of 24 hours is refused, a second of 60 cannot occur.
+    return F.unix_date(at.cast("date")).cast("long") * 1440 + F.hour(at) * 60 + F.minute(at)

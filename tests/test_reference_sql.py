@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tarmac.plans import flights, modeling, quality, reports, scoring, storage, weblog
+from tarmac.plans import departures, flights, modeling, quality, reports, scoring, storage, weblog
 from tests.compare import assert_same
 
 CASES = [
@@ -76,6 +76,8 @@ def test_reports_match_reference_sql(spark, folder, job, sql):
 
 
 EXTRA = [
+    (departures.run_weather_before_departure, departures.WEATHER_BEFORE_DEPARTURE_SQL),
+    (scoring.run_unscored_flights, scoring.UNSCORED_FLIGHTS_SQL),
     (weblog.run_client_sessions, weblog.CLIENT_SESSIONS_SQL),
     (reports.run_query_views, reports.QUERY_VIEWS_SQL),
     (modeling.run_encoded_feature_table, modeling.ENCODED_FEATURE_TABLE_SQL),

@@ -12,6 +12,7 @@ from tarmac.operators.joins import (
 from tarmac.operators.profile import (
     cleansing_funnel,
     column_quality,
+    frequent_values,
     missing_counts,
     non_numeric_counts,
     non_numeric_values,
@@ -39,6 +40,7 @@ __all__ = [
     "column_quality",
     "drop_incomplete_rows",
     "filter_range",
+    "frequent_values",
     "join_group_average",
     "join_observations",
     "keyed_sample",

@@ -8,6 +8,7 @@ partial aggregation collapses repeated values before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,29 @@ def value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _unpivot_text(df, cols).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def frequent_values(df: DataFrame, cols: Sequence[str], share: float = 0.005, error: float = 0.0005) -> DataFrame:
+    """The values that fill at least ``share`` of a column's rows, with approximate counts, in one scan.
+
+    ``column_name``, ``value`` as text, and ``row_count``, which is at most ``error`` times all rows above the
+    true count and never below it. So no frequent value is missed, and none is returned that fills less
+    than ``share - error``. These bounds hold for every value and however the rows are divided. Null is a
+    value of its own.
+
+    Each task keeps a frequent-items sketch of a fixed size for each column, not a count for each
+    distinct value, and sketches are merged. Sketches with room for m values err by 3.5 / m at most.
+    """
+    # Sketches leave nulls out, so other values get a first character and null becomes empty text.
+    marked = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in cols]
+    most, room = F.lit(int(1 / (share - error)) + 1), F.lit(math.ceil(3.5 / error))
+    found = [F.call_function("approx_top_k", m, most, room).alias(f"top{i}") for i, m in enumerate(marked)]
+    tops = df.agg(F.count("*").alias("n"), *found)
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"top{i}").alias("top")) for i, c in enumerate(cols)])
+    items = tops.select("n", F.inline(each)).select("n", "column_name", F.inline("top"))
+    return items.where(F.col("count") >= F.col("n") * share).select(
+        "column_name", F.when(F.col("item") != "", F.expr("substring(item, 2)")).alias("value"), F.col("count").alias("row_count")
+    )
+
+
 def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Nulls and exact empty strings per column, and the table's row count."""
     cols = list(cols or df.columns)

@@ -9,6 +9,7 @@ from tarmac.operators.cleanse import replace_sentinels
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.operators.profile import (
     column_quality,
+    frequent_values,
     missing_counts,
     non_numeric_counts,
     non_numeric_values,
@@ -60,6 +61,12 @@ def run_value_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     return value_frequencies(load(spark, tables, "weather_history"), FREQUENCY_COLUMNS)
 
 
+def run_frequent_values(spark: SparkSession, tables: str) -> DataFrame:
+    """The frequent values of every web-log column, nearly unique columns included."""
+    log = load(spark, tables, "web_log")
+    return frequent_values(log, log.columns)
+
+
 def run_missing_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls and blanks per column of the raw flight table."""
     return missing_counts(load(spark, tables, "flight_history"))

@@ -44,8 +44,14 @@ def parse_json_lines(lines: DataFrame, schema: StructType, text_col: str = "valu
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether a line holds one JSON value and nothing after it, which the parser does not check."""
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1, F.lit(False))
+    """Whether a line holds one JSON value and nothing after it, which the parser does not check.
+
+    The line becomes the first of two array elements. The second is the line's own digest, which a line
+    cannot hold, so neither a second value nor a closing bracket after the first one passes.
+    """
+    digest = F.md5(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(', "'), digest, F.lit('"]')), "array<string>")
+    return F.coalesce((F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == digest), F.lit(False))
 
 
 def holds_text(text: Column, name: str) -> Column:

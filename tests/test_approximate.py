@@ -5,7 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tarmac.plans import flights, modeling, weblog
+from tarmac.operators import frequent_values
+from tarmac.plans import flights, modeling, quality, weblog
 from tarmac.plans.inputs import load
 
 
@@ -52,3 +53,33 @@ def test_trained_model_beats_majority_share_on_feature_rows(spark, tables):
     ).first()
     majority = max(scored["pos"], 1 - scored["pos"])
     assert scored["acc"] >= majority - 0.02
+
+
+def assert_frequent(got, values, share=0.005, error=0.0005):
+    """No frequent value is missed, no rare one returned, and no count is off by more than the stated error."""
+    exact, n = Counter(values), len(values)
+    assert {v for v, c in exact.items() if c >= share * n} <= set(got)
+    assert all(exact[v] <= c <= exact[v] + error * n and exact[v] >= (share - error) * n for v, c in got.items())
+
+
+def test_frequent_values_of_a_nearly_unique_column(spark):
+    n = 300_000
+    value = F.when(F.col("id") % 150 == 0, None).when(F.col("id") % 100 == 1, "").when(F.col("id") % 90 == 2, "=x").otherwise(F.col("id").cast("string"))
+    df = spark.range(0, n, 1, 7).select(value.alias("v"), (F.col("id") % 199).alias("n"), F.lit(1.5).alias("c"), F.col("id").alias("unique"))
+    found = {}
+    for r in frequent_values(df, df.columns).collect():
+        found.setdefault(r.column_name, {})[r.value] = r.row_count
+    assert_frequent(found["v"], [r.v for r in df.select("v").collect()])
+    assert_frequent(found["n"], [str(i % 199) for i in range(n)])
+    assert found["c"] == {"1.5": n} and "unique" not in found and {None, "", "=x"} <= set(found["v"])
+    assert frequent_values(df.limit(0), df.columns).count() == 0
+
+
+def test_frequent_values_of_the_web_log(spark, tables):
+    log = load(spark, tables, "web_log")
+    found = {c: {} for c in log.columns}
+    for r in quality.run_frequent_values(spark, tables).collect():
+        found[r.column_name][r.value] = r.row_count
+    rows = log.collect()
+    for i, column in enumerate(log.columns):
+        assert_frequent(found[column], [r[i] for r in rows])

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tarmac.plans.ingest import (
     PHONE_STRUCT_SCHEMA,
@@ -154,3 +155,14 @@ def test_file_count_with_few_rows(spark, scratch):
         write_repartitioned(spark.range(5).repartition(5), f"{scratch}/files", 4)
         assert table_detail(spark, f"{scratch}/files")["num_files"] == 4
         assert spark.read.parquet(f"{scratch}/files").count() == 5
+
+
+def test_text_after_the_object_makes_a_line_corrupt(spark):
+    from tarmac.sources.json import split_corrupt_records
+
+    good = ['{"city":"A"}', ' {"city":"]"} ', '{"city":"a\\"b, c"}', '{"city":null}']
+    bad = ['{"city":"B"}]', '{"city":"C"}] junk', '{"city":"D"}, {"city":"E"}', '{"city":"F"} x', '{"city":"G"}, "x"]', "[1]", '{"city":"H"', ""]
+    lines = spark.createDataFrame([(line,) for line in good + bad], "value string")
+    kept, corrupt = split_corrupt_records(lines, StructType([StructField("city", StringType())]))
+    assert [r.city for r in kept.collect()] == ["A", "]", 'a"b, c', None]
+    assert sorted(r[0] for r in corrupt.collect()) == sorted(bad)

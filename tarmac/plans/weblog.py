@@ -7,7 +7,7 @@ is only ever read through ``try_cast``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import hour_of_day
@@ -59,6 +59,14 @@ def clock_hours(log: DataFrame, zone: str = "GMT") -> DataFrame:
     return log.select("time").distinct().select("time", hour_of_day("time", zone).alias("hour"))
 
 
+def _request_time() -> tuple[Column, Column]:
+    """The time of a request, null unless date and time are real, and the seconds from 1970 to column ``at``."""
+    real = F.col("date").rlike(r"^\d{4}-\d\d-\d\d$") & F.col("time").rlike(r"^\d{1,2}:\d\d(:\d\d)?$")
+    at = F.when(real, F.concat_ws(" ", "date", "time")).try_cast("timestamp_ntz")
+    second = F.unix_date(F.to_date("at")) * F.lit(86400).cast("long") + F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")
+    return at, second
+
+
 def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each client: requests at most ``gap_minutes`` apart, across midnight.
 
@@ -66,9 +74,7 @@ def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     belong together, so sessions are found among slots. The window thus sorts at most a few rows a
     day for each client, however many requests a client makes.
     """
-    real = F.col("date").rlike(r"^\d{4}-\d\d-\d\d$") & F.col("time").rlike(r"^\d{1,2}:\d\d(:\d\d)?$")
-    at = F.when(real, F.concat_ws(" ", "date", "time")).try_cast("timestamp_ntz")
-    second = F.unix_date(F.to_date("at")) * F.lit(86400).cast("long") + F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")
+    at, second = _request_time()
     code = as_number("code")
     gap = gap_minutes * 60
     visits = (
@@ -97,6 +103,31 @@ def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("session")
 
 
+def next_companies(log: DataFrame, top: int = 10, gap_minutes: int = 30) -> DataFrame:
+    """The companies whose documents clients open right after those of each company, most frequent first.
+
+    A move leads from one request of a session to the next, if the company changes; requests of one second
+    follow each other by company. Sessions are those of :func:`client_sessions`. ``share`` is taken of all moves
+    away from the company. Requests are put in order within slots of ``gap_minutes``, and the last one of a
+    slot meets the first one of the slot after it, so a busy client is spread over many tasks.
+    """
+    at, second = _request_time()
+    gap = gap_minutes * 60
+    requests = log.select("ip", "cik", at.alias("at")).where("at is not null and cik is not null").select("ip", "cik", second.alias("second")).distinct()
+    requests = requests.withColumn("slot", F.floor(F.col("second") / gap))
+    here, order = F.struct("second", "cik"), Window.partitionBy("ip", "slot").orderBy("second", "cik")
+    within = requests.select(F.lag(here).over(order).alias("a"), here.alias("b"))
+    ends = requests.groupBy("ip", "slot").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    after = ends.select(F.col("ip").alias("client"), (F.col("slot") - 1).alias("before"), F.col("first").alias("b"))
+    across = ends.join(after, F.col("ip").eqNullSafe(F.col("client")) & (F.col("slot") == F.col("before"))).select(F.col("last").alias("a"), "b")
+    steps = within.unionByName(across).where((F.col("a.cik") != F.col("b.cik")) & (F.col("b.second") - F.col("a.second") <= gap))
+    moves = steps.groupBy(F.col("a.cik").alias("cik"), F.col("b.cik").alias("next_cik")).agg(F.count("*").alias("moves"))
+    totals = moves.groupBy("cik").agg(F.sum("moves").alias("all_moves"))
+    place = F.row_number().over(Window.partitionBy("cik").orderBy(F.desc("moves"), "next_cik"))
+    best = moves.withColumn("place", place).where(F.col("place") <= top)
+    return best.join(totals, "cik").select("cik", "next_cik", "place", "moves", (F.col("moves") / F.col("all_moves")).alias("share"))
+
+
 # ----------------------------------------------------------------------- jobs
 
 
@@ -112,6 +143,11 @@ def run_errors_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     return errors_by_hour(load(spark, tables, "web_log"))
 
 
+def run_companies_searched_next(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten companies most often opened right after each company of the web log."""
+    return next_companies(load(spark, tables, "web_log"))
+
+
 def run_most_active_ips(spark: SparkSession, tables: str, k: int | None = None, out: str | None = None) -> DataFrame:
     """Store requests per IP, read the table back, check it equals what was written, return it.
 
@@ -221,3 +257,12 @@ SELECT time, CAST({_HOUR_SQL} AS INTEGER) AS hour FROM (SELECT DISTINCT time FRO
 """
 
 TABLE_ROUNDTRIP_SQL = "SELECT * FROM web_log"
+
+COMPANIES_SEARCHED_NEXT_SQL = r"""
+WITH r AS (SELECT DISTINCT ip, cik, TRY_CAST(date || ' ' || lpad(CASE WHEN length(time) < 6 THEN time || ':00' ELSE time END, 8, '0') AS TIMESTAMP) AS moment
+  FROM web_log WHERE regexp_full_match(date, '\d{4}-\d\d-\d\d') AND regexp_full_match(time, '\d{1,2}:\d\d(:\d\d)?')),
+s AS (SELECT lag(cik) OVER w AS a, cik AS b, moment - lag(moment) OVER w AS waited FROM r WHERE moment IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY moment, cik)),
+m AS (SELECT a AS cik, b AS next_cik, COUNT(*) AS moves FROM s WHERE a <> b AND waited <= INTERVAL 30 MINUTE GROUP BY 1, 2)
+SELECT cik, next_cik, CAST(row_number() OVER (PARTITION BY cik ORDER BY moves DESC, next_cik) AS INTEGER) AS place, moves,
+  moves / SUM(moves) OVER (PARTITION BY cik) AS share FROM m QUALIFY place <= 10
+"""

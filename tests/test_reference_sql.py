@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tarmac.plans import departures, flights, modeling, quality, reports, scoring, storage, weblog
+from tarmac.plans import connections, departures, flights, modeling, quality, reports, scoring, storage, weblog
 from tests.compare import assert_same
 
 CASES = [
@@ -78,6 +78,9 @@ def test_reports_match_reference_sql(spark, folder, job, sql):
 EXTRA = [
     (departures.run_weather_before_departure, departures.WEATHER_BEFORE_DEPARTURE_SQL),
     (scoring.run_unscored_flights, scoring.UNSCORED_FLIGHTS_SQL),
+    (connections.run_missed_connections, connections.MISSED_CONNECTIONS_SQL),
+    (scoring.run_scoring_batch_drift, scoring.SCORING_BATCH_DRIFT_SQL),
+    (weblog.run_companies_searched_next, weblog.COMPANIES_SEARCHED_NEXT_SQL),
     (weblog.run_client_sessions, weblog.CLIENT_SESSIONS_SQL),
     (reports.run_query_views, reports.QUERY_VIEWS_SQL),
     (modeling.run_encoded_feature_table, modeling.ENCODED_FEATURE_TABLE_SQL),

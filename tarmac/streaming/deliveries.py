@@ -1,4 +1,4 @@
-"""Jobs over the feed as it was received: files delivered twice, and delays by departure hour.
+"""Jobs over the feed as it was received: files delivered twice, delays by departure hour, and corrected flights.
 
 The received lines land as Parquet with the name and arrival time of their file, and all lines of a file
 come in one batch. Each job is a Structured Streaming query that sums a batch up and stores the
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import as_number
@@ -119,3 +119,63 @@ def report_delays_by_hour(lines: DataFrame, counts: str, dst: str, checkpoint: s
     sums = ["flights", "delayed", "late_rows"]
     last = changes.groupBy("arrived", "hour_start", "airline").agg(F.max(F.struct("batch", *sums)).alias("last"))
     overwrite_table(last.groupBy("hour_start", "airline").agg(*[F.sum(f"last.{c}").alias(c) for c in sums]), dst)
+
+
+# --------------------------------------------------------- corrected flights
+
+DAY = "departure_day"
+FLIGHT_SCHEMA = (
+    "flight_number string, departure_time string, airline string, first_delay double, delay double, corrections long, deliveries long, "
+    "last_arrived_at timestamp_ntz"
+)
+
+
+def merge_reports(lines: DataFrame) -> DataFrame:
+    """One row for each flight: its first and last reported delay, and how often the report changed.
+
+    Lines are of one flight if number and departure are the same and the airline differs in case at most.
+    They count in order of arrival, then file and line. Delays that are not finite numbers are passed over.
+    """
+    number = as_number("delay")
+    reported = F.when(~F.isnan(number) & (F.abs(number) != float("inf")), number)
+    flight = ["flight_number", "departure_time", "carrier"]
+    turn = ["arrived_at", "file_name", "line_no"]
+    order = Window.partitionBy(*flight).orderBy(*turn)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = lines.select(*turn, "flight_number", "departure_time", "airline", DAY, F.lower("airline").alias("carrier"), reported.alias("reported"))
+    rows = rows.withColumns({
+        "corrects": F.col("reported") != F.last("reported", ignorenulls=True).over(before),
+        "opens_file": ~F.col("file_name").eqNullSafe(F.lag("file_name").over(order)) | (F.row_number().over(order) == 1),
+    })
+    delay = F.when(F.col("reported").isNotNull(), F.struct(*turn, "reported"))
+    return rows.groupBy(*flight, DAY).agg(
+        F.min(F.struct(*turn, "airline")).alias("first"), F.min(delay).alias("early"), F.max(delay).alias("late"),
+        F.count_if("corrects").alias("corrections"), F.count_if("opens_file").alias("deliveries"), F.max("arrived_at").alias("last_arrived_at"),
+    ).select(
+        "flight_number", "departure_time", F.col("first.airline").alias("airline"), F.col("early.reported").alias("first_delay"),
+        F.col("late.reported").alias("delay"), "corrections", "deliveries", "last_arrived_at", DAY,
+    )
+
+
+def merge_corrections(lines: DataFrame, received: str, dst: str, checkpoint: str) -> None:
+    """Keep the table at ``dst`` equal to :func:`merge_reports` of all lines that have arrived.
+
+    Lines are kept under ``received`` by day of departure. A batch rewrites only the days that it brings
+    lines for, from all their lines, so repeating it changes nothing. A very late correction is merged like any other.
+    """
+    spark = lines.sparkSession
+
+    def merge(batch: DataFrame, number: int) -> None:
+        batch.withColumn(DAY, F.substring("departure_time", 1, 10)).write.partitionBy(DAY).mode("overwrite").parquet(f"{received}/batch={number}")
+        kept = spark.read.schema(f"{DELIVERY_SCHEMA}, batch int, {DAY} string").parquet(received)
+        days = kept.where(F.col("batch") == number).select(DAY).distinct()
+        touched = kept.where(F.coalesce(DAY, F.lit("")).isin([r[0] or "" for r in days.collect()]))
+        merge_reports(touched).write.partitionBy(DAY).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(dst)
+
+    query = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def read_flights(spark: SparkSession, path: str) -> DataFrame:
+    """The flights that :func:`merge_corrections` keeps at ``path``."""
+    return spark.read.schema(f"{FLIGHT_SCHEMA}, {DAY} string").parquet(path).drop(DAY)

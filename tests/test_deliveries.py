@@ -67,3 +67,26 @@ def test_delays_by_hour(spark, scratch):
     kept = spark.read.format("statestore").load(f"{scratch}/checkpoint").select("key.*").collect()
     latest = max(at for _, at, _ in files)
     assert kept and all(r[0].end >= latest - timedelta(hours=25) for r in kept)
+
+
+def test_corrected_flights(spark, scratch):
+    files = made_up_files()[:-1]
+    random.Random(3).shuffle(files)
+    for i in range(0, len(files), 31):
+        land(spark, f"{scratch}/src", files[i : i + 31])
+        for _ in range(2):
+            lines = deliveries.read_deliveries(spark, f"{scratch}/src")
+            deliveries.merge_corrections(lines, f"{scratch}/received", f"{scratch}/dst", f"{scratch}/checkpoint")
+    flights = defaultdict(list)
+    for name, at, lines in files:
+        for i, (number, departure, delay, airline) in enumerate(lines):
+            flights[number, departure, airline.lower()].append((at, name, i, delay, airline))
+    want = []
+    for (number, departure, _), rows in flights.items():
+        rows.sort()
+        delays = [float(r[3]) for r in rows if r[3] != "x"]
+        changes = sum(a != b for a, b in zip(delays, delays[1:], strict=False))
+        ends = (delays[0], delays[-1]) if delays else (None, None)
+        want.append((number, departure, rows[0][4], *ends, changes, len({r[1] for r in rows}), rows[-1][0]))
+    got = [tuple(r) for r in deliveries.read_flights(spark, f"{scratch}/dst").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and any(r[5] > 1 for r in got)

@@ -10,10 +10,12 @@ band about three times in a million.
 Groups of thousands of copies are never expanded into all pairs. First each member of a band's group
 is compared with the group's centre, the class that shares most with others. Members that this
 leaves outside the centre's component may still be linked with one another or with its other
-members. Shingles are put in one order for the group, those that the centre lacks first: two sets
-at the threshold must share a shingle near the start of that order, and how near follows from both
-sizes. An edited copy that is too far from the centre starts with shingles of its own edits, so it
-meets only texts with the same edits. This filter is exact: no link between components is lost.
+members. Each member is then taken as its edits of the centre: the shingles it adds and those it leaves
+out. A text that is not linked to the centre has so many edits that it shares some with every text it is
+linked to, so texts meet at equal edits. Edits stand in one order for the group, and only the first ones
+are needed; how many follows from both texts' numbers of edits. Edits at which many texts meet are moved
+behind the rarer ones, and the texts meet anew. This filter is exact in any order: no link between
+components is lost.
 
 Words are lower-cased; null and blank texts have no shingles and are linked with nothing; texts
 under five words count as one shingle. Repeated rows belong to one class.
@@ -30,15 +32,16 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.shingles import distinct, permuted, shingles
-from tarmac.llm.tables import documents, row_key, stored
+from tarmac.llm.tables import discard, documents, row_key, stored
 from tarmac.llm.text import mix, text_blocks
 
 BANDS, ROWS = 24, 4
 MINIMA = BANDS * ROWS
 CHANCE = 0.25
 SLACK = 0.25
-SIZE_STEP = 0.03
-BOTH, WAITS, VISITS = 0, 1, 2
+
+#: Texts from which on an edit is moved back, how often that is repeated, and how many edits it can concern.
+CROWD, MEETINGS, MOST_CROWDED = 6, 3, 1 << 20
 SIGNATURE = "n_shingles long, node long, bands array<long>, low_bits array<long>"
 
 
@@ -104,58 +107,55 @@ def _confirmed(threshold: float):
     return rows
 
 
-def _size_class(sizes: np.ndarray) -> np.ndarray:
-    return (np.log(sizes) / SIZE_STEP).astype(np.int64)
+def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are in ``ordered``, a sorted array that may be much longer."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def leading_shingles(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles of which a set shares at least one with any set of its group that it is linked to.
+def leading_edits(
+    own: np.ndarray, centre: np.ndarray, far: bool, percent: int, crowded: np.ndarray
+) -> tuple[np.ndarray, int, np.ndarray]:
+    """The edits of which a set shares at least one with any set that it is linked to, if one of both is far.
 
-    Shingles stand in one order for the group, those that ``centre`` lacks first. If the first shared
-    one has ``k`` before it, at most ``len(own) - k`` are shared, which is enough only for partners up
-    to a certain size. Returned are the shingles, whether the centre lacks them, and that size.
+    Edits are the shingles that ``own`` has and ``centre`` lacks, and the other way round. Two sets differ in
+    the edits that only one of them has. A set that is not linked to the centre (``far``) has so many that it
+    must share some with every partner. Edits stand in one order for the group, ``crowded`` ones last. If the
+    first shared one has ``k`` before it, at most ``len(edits) - k`` are shared, which is enough only for
+    partners with few edits for their size. Returned are the edits to meet at, this set's ``excess`` of
+    edits, and for each place the greatest excess of a partner.
     """
-    lacking = ~np.isin(own, centre)
-    order = np.lexsort((mix(own), ~lacking))
-    size = len(own)
-    reach = ((size - np.arange(size)) * (100 + percent) - size * percent) // percent
-    order = order[: np.count_nonzero(100 * reach >= percent * size)]
-    return own[order], lacking[order], reach[: len(order)]
-
-
-def _meeting_points(threshold: float):
-    """Rows by which members of a group meet: equal ``place``, and each one's size within the other's reach.
-
-    Shingles that the centre lacks are places by themselves. The centre's own shingles are common in
-    the group, so there the size class of the text belongs to the place: each member waits at its own
-    class, and members outside the centre's component visit the classes that are within their reach.
+    edits = np.concatenate([mix(np.setdiff1d(own, centre, assume_unique=True)), mix(~np.setdiff1d(centre, own, assume_unique=True))])
+    edits = edits[np.lexsort((edits, _is_in(edits.view(np.int64), crowded)))]
+    size, n, less, more = len(own), len(edits), 100 - percent, 100 + percent
+    excess = more * n - less * size
+    reach = more * (n - 2 * np.arange(n)) + less * size
+    if far:
+        # The least excess of any partner: one of a size within the threshold, and as near the centre's as that allows.
+        closest = min(max(len(centre), percent * size // 100), -(-100 * size // percent))
+        least = more * abs(closest - len(centre)) - less * closest - more
+    else:
+        least = less * len(centre)
+    some = np.count_nonzero(reach >= least)
+    return edits[:some], excess, reach[:some]
+
+
+def _meeting_points(threshold: float, crowded: np.ndarray):
+    """Rows by which members of a group meet: equal ``place``, and each one's excess within the other's reach.
+
+    ``crowded`` holds places where too many met before, in order.
     """
     percent = round(threshold * 100)
 
     def member(node: int, component: int, centre: int, main: int, own: np.ndarray, other: np.ndarray):
-        prints, lacking, reach = leading_shingles(own, other, percent)
-        prints = mix(prints + np.array([centre]).astype(np.uint64))
-        common, far = prints[~lacking], reach[~lacking]
-        places, reaches, roles = [prints[lacking]], [reach[lacking]], [BOTH]
-        if len(common):
-            places.append(mix(common + _size_class(np.array([len(own)])).astype(np.uint64)))
-            reaches.append(far)
-            roles.append(WAITS)
-            if component != main:
-                least = _size_class(np.array([-(-percent * len(own) // 100)]))[0]
-                classes = _size_class(far) - least + 1
-                which = np.repeat(np.arange(len(far)), classes)
-                step = np.arange(len(which)) - np.repeat(np.cumsum(classes) - classes, classes)
-                places.append(mix(common[which] + (least + step).astype(np.uint64)))
-                reaches.append(far[which])
-                roles.append(VISITS)
-        role = np.repeat(np.array(roles, dtype=np.int32), [len(x) for x in places])
-        place = np.concatenate(places).view(np.int64)
-        same = [np.full(len(place), x) for x in (node, component, len(own))]
-        return place, *same, np.concatenate(reaches), role
+        # Shingles of another group are other places.
+        group = mix(np.array([centre]).astype(np.uint64))
+        edits, excess, reach = leading_edits(own ^ group, other ^ group, component != main, percent, crowded)
+        return edits.view(np.int64), *(np.full(len(edits), x) for x in (node, component, excess)), reach
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["place", "node", "component", "size", "reach", "role"]
+        names = ["place", "node", "component", "excess", "reach"]
         for batch in batches:
             ids = [batch.column(c).to_numpy() for c in ("node", "component", "centre", "main")]
             ready: list[tuple] = []
@@ -190,11 +190,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
     sharing = stored(banded.join(shared, "band"), "sharing")
+    discard(shared)
     # Copies of one text agree with it more than with each other, so it shares the most and fullest bands.
-    centres = sharing.groupBy("node").agg(F.sum("n").alias("weight"))
-    weighed = stored(sharing.join(stored(centres, "weights"), "node"), "weighed")
-    centre = weighed.groupBy("band").agg(F.max(F.struct("weight", "node", "low_bits")).alias("centre"))
-    members = stored(weighed.join(stored(centre, "centres"), "band").drop("n", "weight"), "band-members")
+    weights = stored(sharing.groupBy("node").agg(F.sum("n").alias("weight")), "weights")
+    weighed = stored(sharing.join(weights, "node"), "weighed")
+    discard(sharing, weights)
+    centres = stored(weighed.groupBy("band").agg(F.max(F.struct("weight", "node", "low_bits")).alias("centre")), "centres")
+    members = stored(weighed.join(centres, "band").drop("n", "weight"), "band-members")
+    discard(weighed, centres)
     texts = stored(docs.select("key", "text").join(members.select("key", "node").distinct(), "key").dropDuplicates(["node"]), "candidates")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -219,29 +222,44 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "placed-members",
     )
     open_groups = placed.groupBy("centre").agg(F.count("*").alias("n"), F.max(F.expr("component <> main")).alias("open"))
-    meeting = stored(
+    far = stored(
         placed.join(open_groups.where("open and n > 1").select("centre"), "centre")
         .join(texts.withColumnRenamed("text", "text_a"), "node")
         .join(texts.select(F.col("node").alias("centre"), F.col("text").alias("text_b")), "centre")
-        .select("node", "component", "centre", "main", "text_a", "text_b")
-        .mapInArrow(_meeting_points(threshold), "place long, node long, component long, size long, reach long, role int"),
-        "meeting-points",
+        .select("node", "component", "centre", "main", "text_a", "text_b"),
+        "open-groups",
     )
-    # The largest component of a place needs no comparison within itself.
-    parts = meeting.groupBy("place", "component").agg(F.count("*").alias("n"))
-    mixed = (
-        parts.groupBy("place").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1").select("place", F.col("main.component").alias("main"))
-    )
-    meeting = stored(meeting.join(mixed, "place"), "mixed-places")
-    side = lambda df, s: df.select("place", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "size", "reach")))
+    discard(members, placed)
+    crowded = np.empty(0, dtype=np.int64)
+    for meetings_left in reversed(range(MEETINGS)):
+        points = stored(
+            far.mapInArrow(_meeting_points(threshold, crowded), "place long, node long, component long, excess long, reach long"),
+            "meeting-points",
+        )
+        # The largest component of a place needs no comparison within itself.
+        parts = points.groupBy("place", "component").agg(F.count("*").alias("n"))
+        mixed = (
+            parts.groupBy("place").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+            .where("parts > 1").select("place", F.col("main.component").alias("main"), "n")
+        )
+        mixed = stored(mixed, "mixed-places")
+        least = max(CROWD, (mixed.agg(F.sum("n")).first()[0] or 0) // MOST_CROWDED)
+        more_crowded = np.array([r.place for r in mixed.where(F.col("n") >= least).select("place").collect()], dtype=np.int64)
+        grown = np.union1d(crowded, more_crowded)
+        if not meetings_left or len(grown) == len(crowded):
+            break
+        crowded = grown
+        discard(points, mixed)
+    meeting = stored(points.join(mixed.drop("n"), "place"), "met")
+    discard(far, points, mixed)
+    side = lambda df, s: df.select("place", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "excess", "reach", "main")))
     across = (
-        side(meeting.where(f"role = {VISITS} or role = {BOTH} and component <> main"), "a")
-        .join(side(meeting.where(f"role <> {VISITS}"), "b"), "place")
-        .where("component_a <> component_b and size_a <= reach_b and size_b <= reach_a")
+        side(meeting.where("component <> main"), "a").join(side(meeting, "b"), "place")
+        .where("component_a <> component_b and excess_a <= reach_b and excess_b <= reach_a and (component_b = main_b or node_a < node_b)")
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
     more = stored(links(across), "more-links")
+    discard(meeting, texts)
     if not more.isEmpty():
         components = connected_components(found.unionAll(more))
     groups = classes.join(components, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import near_duplicates
 from tarmac.llm.components import connected_components
+from tarmac.llm.text import mix
 
 
 def made_up_texts():
@@ -69,16 +70,24 @@ def test_links_far_from_the_centre(spark, tmp_path):
     assert 10 < len({g for _, _, g, _ in got}) < len(texts) - 40
 
 
-def test_linked_sets_share_a_leading_shingle():
+def test_linked_sets_share_a_leading_edit():
     rng = np.random.default_rng(5)
-    for _ in range(3000):
-        universe = rng.integers(0, 2**63, 60, dtype=np.uint64)
-        a, b = (universe[rng.random(60) < share] for share in rng.uniform(0.75, 1, 2))
-        centre = universe[rng.random(60) < 0.7]
-        if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
-            (s, _, reach), (t, _, back) = (near_duplicates.leading_shingles(x, centre, 80) for x in (a, b))
-            both, i, j = np.intersect1d(s, t, return_indices=True)
-            assert np.any((reach[i] >= len(b)) & (back[j] >= len(a)))
+    linked = lambda x, y: 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))
+    met = 0
+    for _ in range(6000):
+        universe = np.unique(rng.integers(0, 2**63, 60, dtype=np.uint64))
+        a, b = (universe[rng.random(60) < share] for share in rng.uniform(0.7, 1, 2))
+        centre = universe[rng.random(60) < rng.uniform(0.5, 1)]
+        if not linked(a, b) or linked(a, centre):
+            continue
+        crowded = np.sort(mix(rng.choice([universe, ~universe], 1)[0][::3]).view(np.int64))
+        edits, excess, reach = near_duplicates.leading_edits(a, centre, True, 80, crowded)
+        for far in {True, not linked(b, centre)}:
+            others, its_excess, back = near_duplicates.leading_edits(b, centre, far, 80, crowded)
+            _, i, j = np.intersect1d(edits, others, return_indices=True)
+            assert np.any((reach[i] >= its_excess) & (back[j] >= excess))
+            met += 1
+    assert met > 200
 
 
 def test_repeated_rows_and_empty_table(spark):

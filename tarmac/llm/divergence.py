@@ -1,14 +1,17 @@
 """Quality rules: documents whose characters and common words are spread unlike their language.
 
 Two histograms describe a document: its characters by class, and its words by a short list of common
-words of several languages, with one place for all others. References for each language are learned
-from the corpus: the median share of each class over all documents that pass the base rules and are
+words of several languages, with one place for all others. References are learned for every language
+of the corpus: the median share of each class over all its documents that pass the base rules and are
 long enough, so that junk does not shift them. A document is rejected if the Jensen-Shannon distance
 (base 2, between 0 and 1) to its language's reference is too large. Short texts have rough
 histograms, so each distance is judged only from a minimum length on.
 
-A null text has no words. A document whose language is unknown or missing is compared with the
-nearest reference. Repeated rows are judged alike.
+Texts are read twice, once to learn and once to judge, and nothing is stored or shuffled in between.
+
+A null text has no words. A document without a language is compared with the nearest reference. One
+whose language has no text long enough to learn from is judged by the base rules alone. Repeated rows are
+judged alike.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import documents, stored
+from tarmac.llm.tables import documents, with_columns
 from tarmac.llm.text import _SPACE, Block, Spans, Words, mix, text_blocks
 
 #: Common function words of each language.
@@ -135,55 +138,67 @@ def distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sum(parts) / 2, 0))
 
 
+def _with_profiles(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns of ``docs`` with the counts, both histograms and ``base_failed``."""
+    schema = with_columns(
+        docs.select(*carried).schema, ", ".join(f"{c} long" for c in COUNTS) + ", characters array<float>, common_words array<float>"
+    )
+    failed = F.expr(f"n_words < {MIN_WORDS_BASE} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    return docs.select(*carried, "text").mapInArrow(_profiles(carried), schema).withColumn("base_failed", failed)
+
+
+def learn_references(docs: DataFrame, min_words: int = 100) -> dict[str, list[np.ndarray]]:
+    """For each language the median histograms of characters and of common words; one small row a language."""
+    median = lambda name, size: F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(size)]).alias(name)
+    learned = (
+        _with_profiles(docs.where("lang is not null"), ["lang"]).where(~F.col("base_failed") & (F.col("n_words") >= min_words))
+        .groupBy("lang").agg(median("characters", _CLASSES), median("common_words", len(WORDS) + 1)).collect()
+    )
+    return {r.lang: [np.array(h, dtype=np.float64) / max(sum(h), 1e-9) for h in (r.characters, r.common_words)] for r in learned}
+
+
 def judge_quality(
     docs: DataFrame, max_character_distance: float = 0.18, max_word_distance: float = 0.45,
     min_words: int = 50, min_reference_words: int = 100,
 ) -> DataFrame:
     """Counts, distances and a verdict for each document.
 
-    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``key`` (see ``row_key``); other columns are
-    ignored. ``base_failed`` marks documents under 10 words or with over a fifth of their words in
-    repeated 5-word runs, ``kept`` those that pass these rules and both distances. Distances are
-    null below ``min_words`` words.
+    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``key``, a column of any type that is carried along;
+    other columns are ignored. ``base_failed`` marks documents under 10 words or with over a fifth of their
+    words in repeated 5-word runs, ``kept`` those that pass these rules and both distances. Distances are
+    null below ``min_words`` words and where there is no reference.
     """
-    names = ["doc_id", "key", "lang"]
-    fields = "doc_id long, key long, lang string, " + ", ".join(f"{c} long" for c in COUNTS)
-    profiles = stored(
-        docs.select("doc_id", "key", "lang", "text").mapInArrow(_profiles(names), f"{fields}, characters array<float>, common_words array<float>")
-        .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS_BASE} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")),
-        "profiles",
-    )
-    median = lambda name, size: F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(size)]).alias(name)
-    learned = (
-        profiles.where(F.col("lang").isin(*COMMON_WORDS) & ~F.col("base_failed") & (F.col("n_words") >= min_reference_words))
-        .groupBy("lang").agg(median("characters", _CLASSES), median("common_words", len(WORDS) + 1)).collect()
-    )
-    references = {r.lang: [np.array(h, dtype=np.float64) / sum(h) for h in (r.characters, r.common_words)] for r in learned}
+    references = learn_references(docs, min_reference_words)
+    codes = {lang: i for i, lang in enumerate(references)}
+    # The last row stands for languages without a reference.
+    tables = [np.array([r[i] for r in references.values()] + [np.zeros(size)]) for i, size in enumerate((_CLASSES, len(WORDS) + 1))]
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = len(batch)
+            langs = batch.column("lang").to_pylist()
+            code = np.array([codes.get(lang, len(codes)) for lang in langs], dtype=np.int64)
+            unnamed = np.array([lang is None for lang in langs], dtype=bool)
             found = []
-            for i, name in enumerate(("characters", "common_words")):
-                shares = batch.column(name).flatten().to_numpy().reshape(n, -1).astype(np.float64) if n else np.zeros((0, 1))
-                each = {lang: distance(shares, r[i]) for lang, r in references.items()} if n else {}
-                nearest = np.min([*each.values()], axis=0) if each else np.zeros(n)
-                langs = np.array(batch.column("lang").to_pylist(), dtype=object)
-                found.append(np.select([langs == lang for lang in each], [*each.values()], nearest) if each else nearest)
-            short = batch.column("n_words").to_numpy() < min_words
-            kept = ~np.asarray(batch.column("base_failed")) & (
-                short | ((found[0] <= max_character_distance) & (found[1] <= max_word_distance))
-            )
+            for name, table in zip(("characters", "common_words"), tables, strict=True):
+                shares = batch.column(name).flatten().to_numpy().reshape(len(batch), table.shape[1]).astype(np.float64)
+                far = distance(shares, table[code])
+                if unnamed.any() and references:
+                    far[unnamed] = np.min([distance(shares[unnamed], reference) for reference in table[:-1]], axis=0)
+                found.append(far)
+            unjudged = (batch.column("n_words").to_numpy() < min_words) | ((code == len(codes)) & ~(unnamed & bool(references)))
+            near = (found[0] <= max_character_distance) & (found[1] <= max_word_distance)
+            kept = ~np.asarray(batch.column("base_failed")) & (unjudged | near)
             columns = batch.select(["doc_id", "key", *COUNTS, "base_failed"])
             yield pa.RecordBatch.from_arrays(
-                [*columns.columns, *(pa.array(f, mask=short) for f in found), pa.array(kept)],
+                [*columns.columns, *(pa.array(f, mask=unjudged) for f in found), pa.array(kept)],
                 names=[*columns.schema.names, "character_distance", "word_distance", "kept"],
             )
 
-    counts = ", ".join(f"{c} long" for c in COUNTS)
-    return profiles.mapInArrow(
-        verdicts, f"doc_id long, key long, {counts}, base_failed boolean, character_distance double, word_distance double, kept boolean"
+    profiles = _with_profiles(docs, ["doc_id", "key", "lang"])
+    out = with_columns(
+        profiles.select("doc_id", "key", *COUNTS, "base_failed").schema, "character_distance double, word_distance double, kept boolean"
     )
+    return profiles.mapInArrow(verdicts, out)
 
 
 def run_judge_quality(spark: SparkSession, tables: str) -> DataFrame:

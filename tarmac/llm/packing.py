@@ -11,6 +11,7 @@ A null text is an empty document. Repeated rows are packed as often as they occu
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import zlib
@@ -28,7 +29,7 @@ from tarmac.llm.tables import documents, stored, with_columns
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES_PER_PARTITION = 50_000
-EXCHANGES = 4
+PART, SETTLED = "__part", "__settled"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -36,7 +37,7 @@ class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary file of the tokenizers library.
 
     Merges of such a vocabulary are numbered in their order, so tiktoken gives the same ids several
-    times faster. Texts it refuses, such as very long runs of blanks, go to the original.
+    times faster. Added tokens, such as end marks, have their own ids where a text spells them. Texts it refuses, such as very long runs of blanks, go to the original.
     """
 
     def __init__(self, path: str):
@@ -46,17 +47,16 @@ class ByteTokenizer:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = {t["content"] for t in model["added_tokens"]}
+        special = {t["content"]: t["id"] for t in model["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
-        self._fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._path = path
 
     def __call__(self, text: str) -> np.ndarray:
         try:
-            return self._fast.encode_to_numpy(text, disallowed_special=())
+            return self._fast.encode_to_numpy(text, allowed_special="all")
         except (ValueError, RuntimeError):
             whole = Tokenizer.from_file(self._path)
-            whole.encode_special_tokens = True
             return np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
@@ -130,7 +130,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     pieces = pieces.select(*columns)
-    result = with_columns(pieces.schema, "sequence_id long, offset long, settled boolean")
+    result = with_columns(pieces.schema, f"sequence_id long, offset long, {SETTLED} boolean")
 
     def packed(items: DataFrame, turn: int) -> DataFrame:
         parts = items.count() // PIECES_PER_PARTITION + 1
@@ -143,13 +143,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             fill = np.bincount(bins, weights=lengths)
             last = fill == fill.min()
             settled = (fill == capacity) | (certified & ~last)
-            return group.drop(columns="part").assign(
-                sequence_id=(turn << 56) + (int(key[0]) << 20) + bins, offset=offsets, settled=settled[bins]
+            return group.drop(columns=PART).assign(
+                sequence_id=(turn << 56) + (int(key[0]) << 20) + bins, offset=offsets, **{SETTLED: settled[bins]}
             )
 
         order = [c for c in columns if c != "length"]
         part = F.pmod(F.xxhash64(F.lit(turn), *columns), F.lit(parts))
-        return items.select(*columns, part.alias("part")).groupBy("part").applyInPandas(one, result)
+        return items.select(*columns, part.alias(PART)).groupBy(PART).applyInPandas(one, result)
 
     def sequences(df: DataFrame) -> int:
         return df.select("sequence_id").distinct().count()
@@ -157,14 +157,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     alone = pieces.where(F.col("length") == capacity)
     done = [alone.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})]
     now = stored(packed(pieces.where(F.col("length") < capacity), 0), "packed")
-    for turn in range(1, EXCHANGES + 1):
-        loose = now.where(~F.col("settled"))
+    for turn in itertools.count(1):
+        loose = now.where(~F.col(SETTLED))
         again = stored(packed(loose, turn), "packed")
         if sequences(again) >= sequences(loose):
             break
-        done.append(now.where("settled").drop("settled"))
+        done.append(now.where(SETTLED).drop(SETTLED))
         now = again
-    done.append(now.drop("settled"))
+    done.append(now.drop(SETTLED))
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -6,14 +6,19 @@ shared table. Only values that validate are touched: card numbers and bank accou
 digits, dates by the calendar, network addresses by their range. Values set under a label such as
 ``token`` or ``password``, quoted or not, keep their alphabet.
 
-A null text stays null, an empty one empty; texts are read whole.
+Whoever has the key can turn pseudonyms back, so it is never part of the code: it comes from the caller,
+and :func:`corpus_key` makes up a new one where the environment names none.
+
+A null text stays null, an empty one empty; texts are read whole. Repeated rows get equal pseudonyms.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -145,7 +150,12 @@ def _date(value: str, key: bytes) -> str | None:
         except ValueError:
             continue
         if 0 <= day < DAYS:
-            return dt.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, "date")).strftime(order)
+            new = None
+            # Month-first dates stay among those that cannot be read day first, so no two dates become one.
+            while new is None or order.startswith("%m") and new.day <= 12:
+                day = permute(day, DAYS, key, "date")
+                new = dt.date.fromordinal(FIRST_DAY + day)
+            return new.strftime(order)
     return None
 
 
@@ -224,6 +234,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     return docs.mapInArrow(rows, with_columns(docs.schema, "n_private int"))
 
 
+def corpus_key() -> str:
+    """The secret in CORPUS_KEY, which links pseudonyms across runs, or one made up for this call."""
+    return os.environ.get("CORPUS_KEY") or secrets.token_hex(32)
+
+
 def run_pseudonymize(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with its private values replaced under a key made up for this run's output."""
-    return pseudonymize(documents(spark, tables), key="corpus").select("doc_id", "text", "n_private")
+    """Every document with its private values replaced."""
+    return pseudonymize(documents(spark, tables), corpus_key()).select("doc_id", "text", "n_private")

@@ -307,3 +307,55 @@ def test_pipeline(spark, made_up, nothing):
     assert not kept[2] & {100, 101, 102, 103, 104, 105, 111}
     assert {r.doc_id for r in corpus_pipeline.run(spark, path).collect()} == kept[3]
     assert corpus_pipeline.run(spark, nothing).count() == 0
+
+
+def test_languages_are_judged_by_their_own_texts(spark, made_up):
+    rows = [(i, text, lang) for i, text, lang in made_up[1] if lang in LANGUAGE]
+    kept = lambda names: {
+        (r.key, r.doc_id) for r in divergence.judge_quality(
+            spark.createDataFrame([(i, t, names.get(lang, lang), n) for n, (i, t, lang) in enumerate(rows)], "doc_id long, text string, lang string, key long")
+        ).where("kept").collect()
+    }
+    assert kept({"fr": "a language of its own"}) == kept({}) and len(kept({})) > 50
+    short = [(n, " ".join(words(t)[:60]), "short texts only" if n % 2 else "en") for n, (_, t, _) in enumerate(rows[:40])]
+    docs = spark.createDataFrame(short, "doc_id long, text string, lang string").withColumn("key", F.struct("doc_id", "lang"))
+    judged = [r for r in divergence.judge_quality(docs).collect() if r.n_words >= 50]
+    assert judged and all(r.kept and r.word_distance is None for r in judged if not r.base_failed)
+
+
+def test_no_two_dates_get_one_pseudonym():
+    days = np.arange(np.datetime64("1950-01-01"), np.datetime64("2000-01-01"), 3).tolist()
+    for shapes in (["%Y-%m-%d"], ["%d/%m/%Y", "%m/%d/%Y"], ["%d.%m.%Y", "%m.%d.%Y"]):
+        dates = {day.strftime(shape) for day in days for shape in shapes}
+        assert len({pseudonyms.replace_private(date, b"made-up key")[0] for date in dates}) == len(dates)
+
+
+def test_keys_are_made_up_unless_given(monkeypatch):
+    monkeypatch.delenv("CORPUS_KEY", raising=False)
+    assert pseudonyms.corpus_key() != pseudonyms.corpus_key()
+    monkeypatch.setenv("CORPUS_KEY", "made up for the test")
+    assert pseudonyms.corpus_key() == "made up for the test"
+
+
+def test_end_marks_in_texts_have_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    fast, whole = packing.ByteTokenizer(path), Tokenizer.from_file(path)
+    marks = [t.content for t in whole.get_added_tokens_decoder().values()]
+    for mark in marks:
+        for text in (f"a {mark} b", f"{mark}{mark}", f"x{mark}\n", mark[:-1]):
+            assert fast(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert marks
+
+
+def test_packing_keeps_columns_of_any_name(spark):
+    pieces = spark.range(300).select((F.col("id") * 7 % 2048 + 1).alias("length"), F.lit("x").alias("part"), F.lit("y").alias("settled"), F.lit("z").alias("key"))
+    got = packing.pack(pieces)
+    assert got.columns == ["length", "part", "settled", "key", "sequence_id", "offset"] and got.count() == 300
+
+
+def test_short_benchmark_items_remove_nothing(spark, made_up, tmp_path):
+    spark.createDataFrame([(1, "the"), (2, "of and to in"), (3, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{made_up[0]}/documents.parquet").withColumn("key", F.lit("clashing name"))
+    left = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.count() == docs.count() and left.columns == docs.columns
+    assert left.select("key").distinct().collect() == [("clashing name",)]

@@ -84,6 +84,13 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differing / MINIMA - CHANCE) / (1 - CHANCE)
 
 
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that a task holds the shingles of few texts at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def _sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each text."""
     sets: list[np.ndarray] = []
@@ -97,7 +104,7 @@ def _confirmed(threshold: float):
     percent = round(threshold * 100)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             keep = []
             for a, b in zip(_sets(batch.column("text_a")), _sets(batch.column("text_b")), strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True))
@@ -156,7 +163,7 @@ def _meeting_points(threshold: float, crowded: np.ndarray):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["place", "node", "component", "excess", "reach"]
-        for batch in batches:
+        for batch in _few(batches):
             ids = [batch.column(c).to_numpy() for c in ("node", "component", "centre", "main")]
             ready: list[tuple] = []
             n = 0

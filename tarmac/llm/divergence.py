@@ -122,9 +122,10 @@ def _profiles(names: list[str]):
                     pa.ListArray.from_arrays(np.arange(len(s) + 1, dtype=np.int32) * s.shape[1], pa.array(s.ravel())) for s in shares
                 ]
                 here = slice(block.first, block.first + len(block))
+                failed = (counts[0] < MIN_WORDS_BASE) | (100 * counts[-1] > MAX_REPEAT_PERCENT * counts[0])
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n)[here] for n in names), *map(pa.array, counts), *lists],
-                    names=[*names, *COUNTS, "characters", "common_words"],
+                    [*(batch.column(n)[here] for n in names), *map(pa.array, counts), pa.array(failed), *lists],
+                    names=[*names, *COUNTS, "base_failed", "characters", "common_words"],
                 )
 
     return rows
@@ -138,20 +139,17 @@ def distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sum(parts) / 2, 0))
 
 
-def _with_profiles(docs: DataFrame, carried: list[str]) -> DataFrame:
-    """The ``carried`` columns of ``docs`` with the counts, both histograms and ``base_failed``."""
-    schema = with_columns(
-        docs.select(*carried).schema, ", ".join(f"{c} long" for c in COUNTS) + ", characters array<float>, common_words array<float>"
-    )
-    failed = F.expr(f"n_words < {MIN_WORDS_BASE} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    return docs.select(*carried, "text").mapInArrow(_profiles(carried), schema).withColumn("base_failed", failed)
+_COUNTED = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean"
 
 
 def learn_references(docs: DataFrame, min_words: int = 100) -> dict[str, list[np.ndarray]]:
     """For each language the median histograms of characters and of common words; one small row a language."""
     median = lambda name, size: F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(size)]).alias(name)
+    profiles = docs.select("lang", "text").where("lang is not null").mapInArrow(
+        _profiles(["lang"]), f"lang string, {_COUNTED}, characters array<float>, common_words array<float>"
+    )
     learned = (
-        _with_profiles(docs.where("lang is not null"), ["lang"]).where(~F.col("base_failed") & (F.col("n_words") >= min_words))
+        profiles.where(~F.col("base_failed") & (F.col("n_words") >= min_words))
         .groupBy("lang").agg(median("characters", _CLASSES), median("common_words", len(WORDS) + 1)).collect()
     )
     return {r.lang: [np.array(h, dtype=np.float64) / max(sum(h), 1e-9) for h in (r.characters, r.common_words)] for r in learned}
@@ -194,11 +192,10 @@ def judge_quality(
                 names=[*columns.schema.names, "character_distance", "word_distance", "kept"],
             )
 
-    profiles = _with_profiles(docs, ["doc_id", "key", "lang"])
-    out = with_columns(
-        profiles.select("doc_id", "key", *COUNTS, "base_failed").schema, "character_distance double, word_distance double, kept boolean"
-    )
-    return profiles.mapInArrow(verdicts, out)
+    carried = docs.select("doc_id", "key", "lang", "text")
+    profiles = _profiles(["doc_id", "key", "lang"])
+    out = with_columns(docs.select("doc_id", "key").schema, f"{_COUNTED}, character_distance double, word_distance double, kept boolean")
+    return carried.mapInArrow(lambda batches: verdicts(profiles(batches)), out)
 
 
 def run_judge_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,8 +15,9 @@ document's probability is a mixture over languages, and its own language label i
 
 What the model holds grows with the training texts. Words lie in a Spark table where those that start
 alike stand together, so the counts after a start of ``START`` characters or more are taken from its own
-words, exactly. Shorter starts and the last few bytes have tables that every task reads, each sized by
-the distinct contexts counted in the words.
+words, exactly. Where very many words share a start, as addresses of web pages do, they are parted by
+longer starts, and no task gets them all. Shorter starts and the last few bytes have tables that every
+task reads, each sized by the distinct contexts counted in the words.
 
 Nulls count as empty texts, which have the end mark only. Repeated rows are counted as often as they
 occur and scored alike.
@@ -34,7 +35,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import documents, row_key, stored, with_columns
+from tarmac.llm.tables import discard, documents, row_key, stored, with_columns
 from tarmac.llm.text import mix, text_blocks
 
 CONTEXTS = 5
@@ -74,7 +75,7 @@ class Spelling:
     held; ``inside`` leads from every byte of every word to its start.
     """
 
-    def __init__(self, words: pa.Array, counts: np.ndarray):
+    def __init__(self, words: pa.Array, counts: np.ndarray, depths: np.ndarray):
         block = next(text_blocks(words, limit=1 << 62))
         data = block.data.copy()
         data[block.ends] = 32
@@ -93,7 +94,7 @@ class Spelling:
         self.contexts.append(mix(sums[first] - before_word[first]))
         characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         #: Whether all words that share the context are among these words.
-        self.whole = (characters[1:] - np.repeat(characters[self.starts], self.sizes))[first] > START
+        self.whole = (characters[1:] - np.repeat(characters[self.starts] + depths, self.sizes))[first] > 0
         #: How often each start occurs.
         self.weights = np.bincount(self.inside, weights=np.repeat(counts, self.sizes), minlength=len(self.data))
 
@@ -132,7 +133,7 @@ class Spelling:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Spelling]]:
-    """Sorted words in chunks that never part words with the same first ``START`` characters."""
+    """Sorted words in chunks that never part words with the same ``start``."""
     rest: list[pa.Table] = []
     for batch in chain(batches, [None]):
         rest += [] if batch is None else [pa.Table.from_batches([batch])]
@@ -141,8 +142,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Spell
         table = pa.concat_tables(rest).combine_chunks()
         words = table.column("word").combine_chunks()
         ends = np.cumsum(np.asarray(pc.binary_length(words), dtype=np.int64) + 1)
-        starts = pc.utf8_slice_codeunits(words, 0, START)
-        edges = np.flatnonzero(np.asarray(pc.not_equal(starts[1:], starts[:-1]))) + 1
+        edges = np.flatnonzero(np.diff(table.column("start").to_numpy())) + 1
         edges = np.append(edges, len(table)) if batch is None else edges
         lo = 0
         while lo < len(table) and (batch is None or ends[-1] - (ends[lo - 1] if lo else 0) >= CHUNK):
@@ -152,7 +152,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Spell
             enough = np.searchsorted(ends[later - 1], (ends[lo - 1] if lo else 0) + CHUNK)
             hi = int(later[min(enough, len(later) - 1)])
             part = table[lo:hi]
-            yield part, Spelling(words[lo:hi], part.column("trained").to_numpy())
+            yield part, Spelling(words[lo:hi], part.column("trained").to_numpy(), part.column("depth").to_numpy())
             lo = hi
         rest = [table[lo:]]
 
@@ -219,7 +219,10 @@ class Mixer:
             yield part, np.add.reduceat(total[spelling.inside], spelling.starts) / np.log(10)
 
 
-POSTINGS = "block long, word string, " + ", ".join(f"c{k} long" for k in range(CLASSES)) + ", docs binary, counts binary, keys array<long>"
+POSTINGS = "block long, word string, " + ", ".join(f"c{k} long" for k in range(CLASSES)) + ", docs binary, keys array<long>"
+
+#: An entry of ``docs`` is a document's number in the block, then a count in the low byte; higher counts take several entries.
+MOST = 255
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,41 +247,69 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             letters = block.data[np.repeat(words.starts[first] - bounds[:-1], sizes) + np.arange(bounds[-1])]
             bounds = np.append(bounds, bounds[-1]).astype(np.int32)
             owners = np.concatenate([docs[at], np.arange(len(block))]).astype(np.int32)
-            counts = np.concatenate([counts, np.ones(len(block), dtype=np.int64)]).astype(np.int32)
+            counts = np.concatenate([counts, np.ones(len(block), dtype=np.int64)])
             lists = np.concatenate([np.flatnonzero(word), [len(at), len(owners)]])
             of, n = classes[block.first + owners], len(lists) - 1
-            places = (lists * 4).astype(np.int32)
+            lasts = np.cumsum(-(-counts // MOST))
+            entries = np.repeat(owners.astype(np.uint32) << 8, np.diff(lasts, prepend=0)) | np.uint32(MOST)
+            entries[lasts - 1] -= (-counts % MOST).astype(np.uint32)
+            places = (np.append(0, lasts)[lists] * 4).astype(np.int32)
             number = int(mix(np.cumsum(mix(own.view(np.uint64) + np.arange(len(own), dtype=np.uint64)), dtype=np.uint64)[-1:]).view(np.int64)[0])
             strings = lambda kind, bounds, data: kind.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
-            blobs = lambda data: pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(places), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(n, number)), strings(pa.StringArray, bounds, letters),
                     *(pa.array(np.add.reduceat(np.where(of == k, counts, 0), lists[:-1]).astype(np.int64)) for k in range(CLASSES)),
-                    blobs(owners), blobs(counts), pa.array([None] * (n - 1) + [own.tolist()], pa.list_(pa.int64())),
+                    pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(places), pa.py_buffer(entries)]),
+                    pa.array([None] * (n - 1) + [own.tolist()], pa.list_(pa.int64())),
                 ],
                 names=[f.split()[0] for f in POSTINGS.split(", ")],
             )
 
 
-SUMS = ["rows", "tokens", "known", "base", "model", *(f"language_{k}" for k in range(CLASSES))]
+SUMS = {"rows": "int", "tokens": "long", "known": "long", "base": "double", "model": "double"} | {f"language_{k}": "float" for k in range(CLASSES)}
+SUMS_SCHEMA = "block long, doc int, " + ", ".join(f"{c} {kind}" for c, kind in SUMS.items())
 
 
 def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over the words of a partition for each document, by block and number in the block."""
     for batch in batches:
-        docs, counts = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.int32) for c in ("docs", "counts"))
+        entries = np.frombuffer(b"".join(batch.column("docs").to_pylist()), dtype=np.uint32)
+        docs, counts = (entries >> 8).astype(np.int32), (entries & MOST).astype(np.int64)
         each = np.asarray(pc.binary_length(batch.column("docs"))) // 4
         block = np.repeat(batch.column("block").to_numpy(), each)
         order = np.lexsort((docs, block))
         docs, block = docs[order], block[order]
         at = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (block[1:] != block[:-1]))[: len(docs)])
-        sums = [np.add.reduceat(np.repeat(batch.column(c).to_numpy(), each)[order] * counts[order], at) for c in SUMS]
+        counts = counts[order]
+        sums = [np.add.reduceat(np.repeat(batch.column(c).to_numpy(), each)[order] * counts, at) for c in SUMS]
+        kinds = {"int": np.int32, "long": np.int64, "float": np.float32, "double": np.float64}
         yield pa.RecordBatch.from_arrays(
-            [pa.array(block[at]), pa.array(docs[at]), *(pa.array(x.astype(np.float64)) for x in sums)], names=["block", "doc", *SUMS]
+            [pa.array(block[at]), pa.array(docs[at]), *(pa.array(x.astype(kinds[k])) for x, k in zip(sums, SUMS.values(), strict=True))],
+            names=["block", "doc", *SUMS],
         )
 
 
+def dealt_by_start(words: DataFrame) -> DataFrame:
+    """Distinct ``word`` in a stored table where those with the same ``start`` stand together, sorted.
+
+    ``start`` is a hash of a word's first ``depth`` characters. That depth is ``START``, and doubles
+    for words whose start fills more than a chunk, until none does or the words are alone.
+    """
+    crowds, words = [], words.withColumn("depth", F.lit(START))
+    while True:
+        words = words.withColumn("start", F.xxhash64(F.substring("word", F.lit(1), F.col("depth"))))
+        size = F.sum(F.octet_length("word") + F.lit(1).cast("long"))
+        crowded = words.groupBy("start").agg(size.alias("size"), F.count("*").alias("n"))
+        crowds.append(stored(crowded.where((F.col("size") > CHUNK) & (F.col("n") > 1)).select("start", F.lit(2).alias("times")), "crowded-starts"))
+        if crowds[-1].isEmpty():
+            break
+        words = words.join(crowds[-1], "start", "left").withColumn("depth", F.col("depth") * F.coalesce("times", F.lit(1))).drop("times")
+    table = stored(words.repartition("start").sortWithinPartitions("word"), "words")
+    discard(*crowds)
+    return table
+
+
 def table_sizes(words: DataFrame) -> list[int]:
     """The size of each context's table as a power of two, from the distinct contexts in ``words``.
 
@@ -299,10 +330,10 @@ def table_sizes(words: DataFrame) -> list[int]:
 def train(words: DataFrame) -> tuple[Broadcast, list[int], np.ndarray, np.ndarray]:
     """A model of ``words``, distinct ``word`` with their ``trained`` counts over 0.
 
-    Words that start alike must stand together. Returns the context counts, as sent to the executors,
+    They come from ``dealt_by_start``. Returns the context counts, as sent to the executors,
     the tables' sizes, the mixing weights and the final correction.
     """
-    words = words.select("word", "trained").coalesce(MODEL_PARTS)
+    words = words.select("word", "trained", "depth", "start").coalesce(MODEL_PARTS)
     sizes = table_sizes(words)
     size = sum(2 << b for b in sizes)
 
@@ -358,13 +389,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "postings",
     )
     by_class = [f"c{k}" for k in range(CLASSES)]
-    words = stored(
-        postings.groupBy("word").agg(*[F.sum(c).alias(c) for c in by_class])
-        .withColumn("trained", sum(F.col(c) for c in by_class))
-        .repartition(F.substring("word", 1, 3)).sortWithinPartitions("word"),
-        "words",
+    counted = stored(
+        postings.groupBy("word").agg(*[F.sum(c).alias(c) for c in by_class]).withColumn("trained", sum(F.col(c) for c in by_class)),
+        "counted-words",
     )
-    # Words that start alike lie together, as they share work, but no task learns from one part of the alphabet.
+    words = dealt_by_start(counted)
+    discard(counted)
     known = words.where("trained > 0")
     total, distinct, *shares = known.agg(
         F.coalesce(F.sum("trained"), F.lit(0)), F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in by_class]
@@ -380,21 +410,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     share = [(F.col(c) + F.lit(p)) / (F.col("trained") + 1) for c, p in zip(by_class, shares, strict=True)]
     scored = stored(
         scored.select(
-            "word", "model", F.log10(F.col("trained") + 1).alias("base"), (F.col("trained") > 0).cast("double").alias("known"),
-            *[F.log10(x / F.lit(p)).alias(f"language_{k}") for k, (x, p) in enumerate(zip(share, shares, strict=True))],
+            "word", "model", F.log10(F.col("trained") + 1).alias("base"), (F.col("trained") > 0).cast("int").alias("known"),
+            *[F.log10(x / F.lit(p)).cast("float").alias(f"language_{k}") for k, (x, p) in enumerate(zip(share, shares, strict=True))],
         ), "scored-words",
     )
     counts.destroy()
+    discard(words)
     # A language's share of a word is set against its share of all words the model expects, so that
     # the mixture stays a probability.
     expected = scored.agg(*[
         F.coalesce(F.sum(F.pow(F.lit(10.0), "model") * (F.pow(F.lit(10.0), f"language_{k}") - 1)), F.lit(0.0)) for k in range(CLASSES)
     ]).first()
     sums = (
-        postings.select("block", "word", "docs", "counts").join(scored, "word")
-        .withColumns({"rows": (F.col("word") == "").cast("double"), "tokens": F.lit(1.0)})
-        .select("block", "docs", "counts", *SUMS)
-        .mapInArrow(_document_sums, "block long, doc int, " + ", ".join(f"{c} double" for c in SUMS))
+        postings.select("block", "word", "docs").join(scored, "word")
+        .withColumns({"rows": (F.col("word") == "").cast("int"), "tokens": F.lit(1)})
+        .select("block", "docs", *SUMS)
+        .mapInArrow(_document_sums, SUMS_SCHEMA)
         .groupBy("block", "doc").agg(*[F.sum(c).alias(c) for c in SUMS])
         .select("block", "doc", *[(F.col(c) / F.col("rows")).alias(c) for c in SUMS])
     )

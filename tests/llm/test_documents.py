@@ -263,13 +263,18 @@ def test_counts_grow_with_the_words(spark, monkeypatch):
     monkeypatch.setattr(mixing, "CHUNK", 50_000)
     rng = random.Random(5)
     made_up_words = lambda n: sorted({"".join(rng.choice("aeilnorstüß") for _ in range(rng.randint(1, 9))) for _ in range(n)})
-    frame = lambda w: spark.createDataFrame([(x, 1) for x in w], "word string, trained long").coalesce(1).sortWithinPartitions("word")
+    start = lambda word: zlib.crc32(word[: mixing.START].encode())
+    frame = lambda w: spark.createDataFrame(
+        [(x, 1, mixing.START, start(x)) for x in w], "word string, trained long, depth int, start long"
+    ).coalesce(1).sortWithinPartitions("word")
     few, many = made_up_words(300), made_up_words(30_000)
     sizes = mixing.table_sizes(frame(few)), mixing.table_sizes(frame(many))
     assert sizes[0][3] < sizes[1][3] and sizes[0][4] < sizes[1][4]
     # Counts after a word's start are those of all words with that start, in whatever batches they come.
     counts = [1 + i % 5 for i in range(len(many))]
-    batches = pa.table({"word": many, "trained": counts}).to_batches(max_chunksize=700)
+    batches = pa.table({
+        "word": many, "trained": counts, "depth": [mixing.START] * len(many), "start": list(map(start, many)),
+    }).to_batches(max_chunksize=700)
     parts = list(mixing._chunks(iter(batches)))
     assert [w for part, _ in parts for w in part.column("word").to_pylist()] == many and len(parts) > 1
     want = Counter()
@@ -293,6 +298,33 @@ def test_counts_grow_with_the_words(spark, monkeypatch):
     assert checked > 1000
 
 
+def test_many_words_with_one_start_are_parted(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CHUNK", 20_000)
+    pages = [f"https://www.example.com/{i % 7}/{i * 7919 % 5000:04}" for i in range(5000)]
+    others = ["", "a", "http", "https://www", "x" * 50_000, "x" * 50_001, "über", "übermorgen"]
+    table = mixing.dealt_by_start(spark.createDataFrame([(w, 1) for w in pages + others], "word string, trained long"))
+    rows = table.collect()
+    assert sorted(r.word for r in rows) == sorted(pages + others)
+    sizes, of = Counter(), {}
+    for r in rows:
+        sizes[r.start] += len(r.word.encode()) + 1
+        assert of.setdefault(r.word[: r.depth], r.start) == r.start
+    assert len(of) == len(set(of.values()))
+    assert all(size <= 20_000 for start, size in sizes.items() if start not in {of.get(w) for w in others[4:6]})
+    # Words with a start of their full depth in common are never in different groups.
+    assert {r.depth for r in rows if r.word in ("a", "über")} == {mixing.START}
+    chunks = list(mixing._chunks(iter(table.coalesce(1).toArrow().to_batches(max_chunksize=300))))
+    assert len(chunks) > 5 and max(len(part) for part, _ in chunks) < 3000
+
+
+def test_frequent_words_in_one_text(spark):
+    docs = [(1, "so " * 255), (2, "so " * 256), (3, "so " * 1000 + "it is"), (4, "so"), (5, None)]
+    docs = [(key, text, "en", key == 4) for key, text in docs]
+    got = {r.key: r for r in mixing.score_documents(spark.createDataFrame(docs, "key long, text string, lang string, held_out boolean")).collect()}
+    assert {k: (r.n_tokens, r.n_known) for k, r in got.items()} == {1: (256, 256), 2: (257, 257), 3: (1003, 1003), 4: (2, 2), 5: (1, 1)}
+    assert got[1].train_tokens == 256 + 257 + 1003 + 1
+
+
 def test_pipeline(spark, made_up, nothing):
     path, rows, _ = made_up
     docs = spark.read.parquet(f"{path}/documents.parquet")

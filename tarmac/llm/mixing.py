@@ -25,13 +25,13 @@ occur and scored alike.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +135,7 @@ class Spelling:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Spelling]]:
     """Sorted words in chunks that never part words with the same ``start``."""
     rest: list[pa.Table] = []
-    for batch in chain(batches, [None]):
+    for batch in itertools.chain(batches, [None]):
         rest += [] if batch is None else [pa.Table.from_batches([batch])]
         if not sum(map(len, rest)):
             continue
@@ -228,8 +228,10 @@ MOST = 255
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words with the numbers of their documents in the block and their counts.
 
-    The end mark is an empty word; its row also has the keys of the block's documents.
+    The end mark is an empty word; its row also has the keys of the block's documents. Blocks are
+    numbered within their partition, so the numbers stay small and compress well.
     """
+    numbers = itertools.count(TaskContext.get().partitionId() << 20)
     for batch in batches:
         keys, classes = batch.column("key").to_numpy(), batch.column("class").to_numpy()
         for block in text_blocks(batch.column("text"), lower=True, limit=8 << 20):
@@ -254,7 +256,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             entries = np.repeat(owners.astype(np.uint32) << 8, np.diff(lasts, prepend=0)) | np.uint32(MOST)
             entries[lasts - 1] -= (-counts % MOST).astype(np.uint32)
             places = (np.append(0, lasts)[lists] * 4).astype(np.int32)
-            number = int(mix(np.cumsum(mix(own.view(np.uint64) + np.arange(len(own), dtype=np.uint64)), dtype=np.uint64)[-1:]).view(np.int64)[0])
+            number = next(numbers)
             strings = lambda kind, bounds, data: kind.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -267,7 +269,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-SUMS = {"rows": "int", "tokens": "long", "known": "long", "base": "double", "model": "double"} | {f"language_{k}": "float" for k in range(CLASSES)}
+SUMS = {"tokens": "long", "known": "long", "base": "double", "model": "double"} | {f"language_{k}": "float" for k in range(CLASSES)}
 SUMS_SCHEMA = "block long, doc int, " + ", ".join(f"{c} {kind}" for c, kind in SUMS.items())
 
 
@@ -283,7 +285,7 @@ def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         at = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (block[1:] != block[:-1]))[: len(docs)])
         counts = counts[order]
         sums = [np.add.reduceat(np.repeat(batch.column(c).to_numpy(), each)[order] * counts, at) for c in SUMS]
-        kinds = {"int": np.int32, "long": np.int64, "float": np.float32, "double": np.float64}
+        kinds = {"long": np.int64, "float": np.float32, "double": np.float64}
         yield pa.RecordBatch.from_arrays(
             [pa.array(block[at]), pa.array(docs[at]), *(pa.array(x.astype(kinds[k])) for x, k in zip(sums, SUMS.values(), strict=True))],
             names=["block", "doc", *SUMS],
@@ -423,20 +425,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ]).first()
     sums = (
         postings.select("block", "word", "docs").join(scored, "word")
-        .withColumns({"rows": (F.col("word") == "").cast("int"), "tokens": F.lit(1)})
-        .select("block", "docs", *SUMS)
+        .withColumn("tokens", F.lit(1)).select("block", "docs", *SUMS)
         .mapInArrow(_document_sums, SUMS_SCHEMA)
         .groupBy("block", "doc").agg(*[F.sum(c).alias(c) for c in SUMS])
-        .select("block", "doc", *[(F.col(c) / F.col("rows")).alias(c) for c in SUMS])
     )
-    keys = postings.where("word = ''").select("block", F.posexplode("keys").alias("doc", "key")).distinct()
+    keys = postings.where("word = ''").select("block", F.posexplode("keys").alias("doc", "key"))
     languages = F.array(*[
         F.col(f"language_{k}") - F.col("tokens") * F.log10(F.lit(1 + e)) + F.log10(F.lit(p)) for k, (p, e) in enumerate(zip(shares, expected, strict=True))
     ])
     most = F.array_max("languages")
     mixture = most + F.log10(F.aggregate("languages", F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - most)))
     return keys.join(sums, ["block", "doc"]).dropDuplicates(["key"]).withColumn("languages", languages).select(
-        "key", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"),
+        "key", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("tokens") * F.log10(F.lit(total + distinct + 1.0))).alias("base_score"), (F.col("model") + mixture).alias("score"),
     )

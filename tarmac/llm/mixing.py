@@ -269,7 +269,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-SUMS = {"tokens": "long", "known": "long", "base": "double", "model": "double"} | {f"language_{k}": "float" for k in range(CLASSES)}
+SUMS = {"tokens": "long", "known": "long", "base": "double", "model": "double"} | {f"language_{k}": "float" for k in range(1, CLASSES)}
 SUMS_SCHEMA = "block long, doc int, " + ", ".join(f"{c} {kind}" for c, kind in SUMS.items())
 
 
@@ -423,15 +423,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     expected = scored.agg(*[
         F.coalesce(F.sum(F.pow(F.lit(10.0), "model") * (F.pow(F.lit(10.0), f"language_{k}") - 1)), F.lit(0.0)) for k in range(CLASSES)
     ]).first()
+    # The first language counts with the model and the others against it, which saves a sum.
+    against_first = {f"language_{k}": F.col(f"language_{k}") - F.col("language_0") for k in range(1, CLASSES)}
     sums = (
         postings.select("block", "word", "docs").join(scored, "word")
-        .withColumn("tokens", F.lit(1)).select("block", "docs", *SUMS)
+        .withColumns({"tokens": F.lit(1), "model": F.col("model") + F.col("language_0"), **against_first})
+        .select("block", "docs", *SUMS)
         .mapInArrow(_document_sums, SUMS_SCHEMA)
         .groupBy("block", "doc").agg(*[F.sum(c).alias(c) for c in SUMS])
     )
     keys = postings.where("word = ''").select("block", F.posexplode("keys").alias("doc", "key"))
     languages = F.array(*[
-        F.col(f"language_{k}") - F.col("tokens") * F.log10(F.lit(1 + e)) + F.log10(F.lit(p)) for k, (p, e) in enumerate(zip(shares, expected, strict=True))
+        (F.col(f"language_{k}") if k else F.lit(0.0)) - F.col("tokens") * F.log10(F.lit(1 + e)) + F.log10(F.lit(p)) for k, (p, e) in enumerate(zip(shares, expected, strict=True))
     ])
     most = F.array_max("languages")
     mixture = most + F.log10(F.aggregate("languages", F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - most)))

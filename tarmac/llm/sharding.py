@@ -1,12 +1,13 @@
 """A uniformly shuffled, sharded copy of a corpus, made with a two-pass external shuffle.
 
-Pass one scatters records into buckets that fit a task's memory, by a seeded hash of their content.
-Pass two shuffles each bucket in memory (Fisher-Yates) and writes it. A record's place in the
-overall order is its bucket's offset plus its place in the bucket; dealing that order out in turn
-makes the shards' row counts differ by one at most.
+Pass one scatters records into buckets that fit a task's memory, by a seeded hash of their content
+and their place in the input, and stores them. Pass two shuffles each bucket in memory (Fisher-Yates)
+and writes it. A record's place in the overall order is its bucket's offset plus its place in the
+bucket; dealing that order out in turn makes the shards' row counts differ by one at most.
 
-The order depends on the seed and the rows only, so a lost task repeats itself exactly. Nulls are
-ordinary values; repeated rows are placed as often as they occur.
+The stored buckets fix the order, so a lost task repeats itself exactly; the same seed over the same
+files, read in the same splits, gives the same order again. Nulls are ordinary values. Repeated rows are placed as often as they occur, and spread
+over the buckets like others.
 """
 
 from __future__ import annotations
@@ -16,10 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import documents, with_columns
+from tarmac.llm.tables import discard, documents, stored, with_columns
 from tarmac.session import work_path
 
 BUCKET_BYTES = 32 << 20
+BUCKETS_PER_TASK = 8
+ROW_BYTES = 64
+ORDER, BUCKET = "__order", "__bucket"
+
+
+def scatter(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` as stored, with a bucket of about ``BUCKET_BYTES`` and an order within it for each row."""
+    columns = docs.columns
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES).cast("long"))).first()[0] or 0
+    place_in_input = F.monotonically_increasing_id()
+    bucket = F.pmod(F.xxhash64(F.lit(~seed), *columns, place_in_input), F.lit(size // BUCKET_BYTES + 1))
+    order = F.xxhash64(F.lit(seed), *columns, place_in_input)
+    return stored(docs.withColumns({ORDER: order, BUCKET: bucket.cast("int")}), "scattered")
 
 
 def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 0) -> DataFrame:
@@ -28,33 +42,29 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int =
     Adds ``shard`` and ``slot``, the record's place in its shard from 0 on; columns of these names
     in ``docs`` are replaced. ``text`` decides bucket sizes; other columns are carried along.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    docs = docs.select(*columns)
-    size = docs.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    keyed = docs.withColumns({
-        "_order": F.xxhash64(F.lit(seed), *columns),
-        "_bucket": F.pmod(F.xxhash64(F.lit(~seed), *columns), F.lit(buckets)).cast("int"),
-    })
-    counts = np.zeros(buckets, dtype=np.int64)
-    for bucket, count in keyed.groupBy("_bucket").count().collect():
-        counts[bucket] = count
+    docs = docs.drop("shard", "slot")
+    scattered = scatter(docs, seed)
+    sizes = dict(scattered.groupBy(BUCKET).count().collect())
+    counts = np.array([sizes.get(b, 0) for b in range(max(sizes, default=0) + 1)])
     starts = np.cumsum(counts) - counts
 
     def place(key: tuple, bucket: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        bucket = bucket.take(np.argsort(bucket.column("_order").to_numpy(), kind="stable"))
+        bucket = bucket.take(np.argsort(bucket.column(ORDER).to_numpy(), kind="stable"))
         order = np.random.default_rng([seed & 0xFFFFFFFF, number]).permutation(len(bucket))
         at = starts[number] + order
         return (
-            bucket.drop_columns(["_order", "_bucket"])
+            bucket.drop_columns([ORDER, BUCKET])
             .append_column("shard", pa.array((at % shards).astype(np.int32)))
             .append_column("slot", pa.array(at // shards))
             .sort_by([("shard", "ascending"), ("slot", "ascending")])
         )
 
     schema = with_columns(docs.schema, "shard int, slot long")
-    keyed.groupBy("_bucket").applyInArrow(place, schema).write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    tasks = -(-len(counts) // BUCKETS_PER_TASK)
+    shuffled = scattered.repartition(tasks, BUCKET).groupBy(BUCKET).applyInArrow(place, schema)
+    shuffled.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    discard(scattered)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 

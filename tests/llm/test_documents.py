@@ -224,6 +224,16 @@ def test_shards(spark, made_up, nothing, monkeypatch):
     assert sharding.run_shuffle_into_shards(spark, nothing).count() == 0
 
 
+def test_equal_rows_and_nulls_spread_over_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 6_400)
+    for text in (None, "the same"):
+        docs = spark.range(2_000).select(F.lit(1).alias("doc_id"), F.lit(text).cast("string").alias("text"))
+        buckets = [n for _, n in sharding.scatter(docs, 0).groupBy(sharding.BUCKET).count().collect()]
+        assert len(buckets) > 15 and max(buckets) < 200
+        got = sharding.shuffle_into_shards(docs, f"{tmp_path}/{text}")
+        assert got.distinct().count() == 2_000 and got.groupBy("shard").count().where("count = 250").count() == 8
+
+
 def test_preferences(spark):
     turn = lambda role, text: {"turn": 5, "role": role, "text": text}
     talk = [turn("system", "Be kind."), turn("user", "Hi"), turn("assistant", "Hello!")]

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import discard, stored
@@ -66,12 +66,8 @@ def _as_batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
 
-def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> DataFrame:
-    """Documents that may hold repeated windows, with what is known of them.
-
-    ``docs`` has ``key`` (long) and ``text``. The result adds ``marks``, anchors with their kind,
-    and ``hits``, starts of repeated windows found one by one; ``covered`` turns both into spans.
-    """
+def shared_anchors(docs: DataFrame, unit: str, length: int, spread: int) -> DataFrame:
+    """Anchors (``key``, ``pos``, ``core``, ``context``) whose core occurs more than once, stored."""
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,20 +93,33 @@ def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> Da
     cores = stored(anchors.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
     shared = stored(anchors.join(cores, "core"), "shared-anchors")
     discard(anchors, cores)
-    contexts = stored(
+    return shared
+
+
+def counted_contexts(shared: DataFrame) -> DataFrame:
+    """How often each context occurs and where first, stored."""
+    return stored(
         shared.groupBy("core", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "pos")).alias("first")),
         "contexts",
     )
+
+
+def mark(kind: int) -> Column:
+    return F.struct(F.col("pos"), F.lit(kind).alias("kind")).alias("mark")
+
+
+def edge_marks(contexts: DataFrame) -> DataFrame:
+    """The anchors whose windows have to be compared one by one, as ``key`` and ``mark``."""
     several, once = contexts.where("n > 1"), contexts.where("n = 1")
-    mark = lambda kind: F.struct(F.col("pos"), F.lit(kind).alias("kind")).alias("mark")
-    marks = (
-        shared.join(several.select("core", "context"), ["core", "context"]).select("key", mark(WHOLE))
-        .unionAll(once.select("first.*").select("key", mark(TEST)))
-        .unionAll(several.join(once.select("core").distinct(), "core", "left_semi").select("first.*").select("key", mark(SHOW)))
-        .groupBy("key").agg(F.collect_set("mark").alias("marks"))
-    )
-    suspects = stored(docs.select("key", "text").join(marks, "key"), "suspects")
-    discard(shared, contexts)
+    shown = several.join(once.select("core").distinct(), "core", "left_semi")
+    return once.select("first.*").select("key", mark(TEST)).unionAll(shown.select("first.*").select("key", mark(SHOW)))
+
+
+def repeated_edges(suspects: DataFrame, unit: str, length: int, spread: int) -> DataFrame:
+    """Windows of anchors marked ``TEST`` that occur more than once among all marked anchors' windows.
+
+    ``start`` and ``pos``, the anchor's place, count from the document's first unit.
+    """
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,20 +131,40 @@ def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> Da
                 kinds = np.zeros(len(windows._order) + 1, dtype=np.int8)
                 kinds[windows.lo[doc[kind != WHOLE]] + pos[kind != WHOLE]] = kind[kind != WHOLE]
                 chosen = kinds[at] > 0
-                starts, kind = starts[chosen], kinds[at[chosen]]
+                starts, at = starts[chosen], at[chosen]
                 if not len(starts):
                     continue
                 doc = np.searchsorted(windows.lo, starts, side="right") - 1
                 yield _as_batch(
                     key=keys[block.first + doc],
                     start=(starts - windows.lo[doc]).astype(np.int32),
+                    pos=(at - windows.lo[doc]).astype(np.int32),
                     window=windows.spans(starts, starts + length).view(np.int64),
-                    test=kind == TEST,
+                    test=kinds[at] == TEST,
                 )
 
-    rows = suspects.mapInArrow(window_rows, "key long, start int, window long, test boolean")
+    rows = suspects.mapInArrow(window_rows, "key long, start int, pos int, window long, test boolean")
     repeated = stored(rows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
-    hits = rows.where("test").join(repeated, "window").groupBy("key").agg(F.collect_set("start").alias("hits"))
+    return rows.where("test").join(repeated, "window").select("key", "start", "pos", "window")
+
+
+def repeated_windows(docs: DataFrame, unit: str, length: int, spread: int) -> DataFrame:
+    """Documents that may hold repeated windows, with what is known of them.
+
+    ``docs`` has ``key`` (long) and ``text``. The result adds ``marks``, anchors with their kind,
+    and ``hits``, starts of repeated windows found one by one; ``covered`` turns both into spans.
+    """
+    shared = shared_anchors(docs, unit, length, spread)
+    contexts = counted_contexts(shared)
+    several = contexts.where("n > 1").select("core", "context")
+    marks = (
+        shared.join(several, ["core", "context"]).select("key", mark(WHOLE))
+        .unionAll(edge_marks(contexts))
+        .groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    )
+    suspects = stored(docs.select("key", "text").join(marks, "key"), "suspects")
+    discard(shared, contexts)
+    hits = repeated_edges(suspects, unit, length, spread).groupBy("key").agg(F.collect_set("start").alias("hits"))
     return suspects.join(hits, "key", "left")
 
 

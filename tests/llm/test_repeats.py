@@ -51,7 +51,9 @@ def folder(spark, tmp_path_factory):
     return path, rows
 
 
-def test_passages(spark, folder):
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 3_000])
+def test_passages(spark, folder, monkeypatch, shard_bytes):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
     path, rows = folder
     words = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()) for _, t in rows]
     want = Counter()
@@ -63,6 +65,14 @@ def test_passages(spark, folder):
     assert any(0 < removed < n for _, n, removed, _ in want)
 
 
+def test_automata_find_the_copies_that_were_not_given(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"start{i} {passage} end{i}") for i in range(20)], "key long, text string")
+    _, passages = phrases.confirmed_passages(docs, 35, 17)
+    assert passages.count() == passages.select("print").distinct().count()
+    assert [r.n_removed for r in phrases.remove_repeated_passages(docs).collect()] == [60] * 20
+
+
 def test_byte_strings(spark, folder):
     path, rows = folder
     texts = [(t or "").encode() for _, t in rows]

@@ -21,9 +21,9 @@ from tarmac.llm.tables import discard, documents, stored, with_columns
 from tarmac.session import work_path
 
 BUCKET_BYTES = 32 << 20
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 4
 ROW_BYTES = 64
-ORDER, BUCKET = "__order", "__bucket"
+ORDER, BUCKET, TASK = "__order", "__bucket", "__task"
 
 
 def scatter(docs: DataFrame, seed: int) -> DataFrame:
@@ -49,12 +49,12 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int =
     starts = np.cumsum(counts) - counts
 
     def place(key: tuple, bucket: pa.Table) -> pa.Table:
-        number = key[0].as_py()
+        number = key[1].as_py()
         bucket = bucket.take(np.argsort(bucket.column(ORDER).to_numpy(), kind="stable"))
         order = np.random.default_rng([seed & 0xFFFFFFFF, number]).permutation(len(bucket))
         at = starts[number] + order
         return (
-            bucket.drop_columns([ORDER, BUCKET])
+            bucket.drop_columns([ORDER, BUCKET, TASK])
             .append_column("shard", pa.array((at % shards).astype(np.int32)))
             .append_column("slot", pa.array(at // shards))
             .sort_by([("shard", "ascending"), ("slot", "ascending")])
@@ -62,7 +62,8 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int =
 
     schema = with_columns(docs.schema, "shard int, slot long")
     tasks = -(-len(counts) // BUCKETS_PER_TASK)
-    shuffled = scattered.repartition(tasks, BUCKET).groupBy(BUCKET).applyInArrow(place, schema)
+    dealt = scattered.withColumn(TASK, F.floor(F.col(BUCKET) / BUCKETS_PER_TASK).cast("int")).repartitionById(tasks, F.col(TASK))
+    shuffled = dealt.groupBy(TASK, BUCKET).applyInArrow(place, schema)
     shuffled.write.partitionBy("shard").option("compression", "zstd").parquet(path)
     discard(scattered)
     return docs.sparkSession.read.schema(schema).parquet(path)

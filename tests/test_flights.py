@@ -79,6 +79,17 @@ def test_feature_table_keeps_complete_rows(spark):
     assert row.dep_delay_15 == 1.0 and row.origin_airport_id == 10001.0 and row.wind_speed == 7.0
 
 
+def test_joined_rows_are_not_compared_again(spark, capsys):
+    """There may be far more joined rows than flights, so nothing may group or shuffle them after the weather join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for job in (curated_flights,):
+        job(*frames(spark, [ROUTE], [{}]), max_broadcast_rows=0).explain()
+        after = capsys.readouterr().out.split("SortMergeJoin")
+        assert len(after) == 2 and "Aggregate" not in after[0] and "Exchange hash" not in after[0]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeated_input_rows_do_not_multiply_in_the_weather_join(spark, tables):
     from functools import reduce
 

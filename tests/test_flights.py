@@ -1,6 +1,6 @@
 """Flight cleansing and the curated join on small rows built here (all values are invented)."""
 
-from tarmac.plans.flights import FLIGHT_COLUMNS, WEATHER_COLUMNS, cleanse_flights, curated_flights, feature_table
+from tarmac.plans.flights import FLIGHT_COLUMNS, WEATHER_COLUMNS, cleanse_flights, curated_flights, feature_table, flight_features
 
 
 def flight(spark_row):
@@ -83,13 +83,29 @@ def test_joined_rows_are_not_compared_again(spark, capsys):
     """There may be far more joined rows than flights, so nothing may group or shuffle them after the weather join."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for job in (curated_flights,):
+    for job in (curated_flights, flight_features):
         job(*frames(spark, [ROUTE], [{}]), max_broadcast_rows=0).explain()
         after = capsys.readouterr().out.split("SortMergeJoin")
         assert len(after) == 2 and "Aggregate" not in after[0] and "Exchange hash" not in after[0]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_features_of_differently_written_days_and_places_merge(spark):
+    flights = [dict(ROUTE, month=m, origin_airport_cd=o, dest_airport_cd="BBB", crs_dep_tm="850") for m in ("3", "03") for o in ("AAA", "AAB")]
+    reading = {"day": "4", "time": "853", "sea_level_pressure": "29.9", "hourly_precip": "0"}
+    readings = [
+        dict(reading, latitude=lat, longitude="-70.25", month=m, wind_speed=w)
+        for lat, m, w in (("25.5", "3", "7"), ("25.5", "03", "7"), ("25.50", "3", "7.0"), ("25.50", "3", "8"), ("25.5", " 3", "9"))
+    ]
+    f, w, airports, carriers = frames(spark, flights, readings)
+    # The same airport number under a second code, with its place written differently.
+    airports = airports.union(spark.createDataFrame([("10001", "AAB", "Alpha", "25.50", "-70.25")], airports.schema))
+    want = sorted(map(tuple, feature_table(curated_flights(f, w, airports, carriers)).collect()))
+    assert [r[8] for r in want] == [7.0, 8.0]
+    for most in (0, 100):
+        assert sorted(map(tuple, flight_features(f, w, airports, carriers, max_broadcast_rows=most).collect())) == want
+
+
 def test_repeated_input_rows_do_not_multiply_in_the_weather_join(spark, tables):
     from functools import reduce
 

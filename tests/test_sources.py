@@ -94,6 +94,16 @@ def test_repartitioned_files_and_compaction(spark, scratch):
         compact_table(spark, many, many)
 
 
+def test_compaction_keeps_small_files_whole(spark, scratch):
+    many, few = os.path.join(scratch, "five"), os.path.join(scratch, "two")
+    write_repartitioned(spark.range(5000), many, 5)
+    before = {r.id: r.f for r in spark.read.parquet(many).select("id", F.col("_metadata.file_name").alias("f")).collect()}
+    report = compact_table(spark, many, few, target_bytes=-(-table_detail(spark, many)["size_bytes"] // 2))
+    after = spark.read.parquet(few).select("id", F.col("_metadata.file_name").alias("f")).collect()
+    assert (report["files_after"], report["rows_after"]) == (2, 5000)
+    assert len({(before[r.id], r.f) for r in after}) == 5
+
+
 def test_create_refuses_existing_table_then_appends(spark, scratch):
     path = os.path.join(scratch, "t")
     out = create_then_append(spark, spark.range(3), spark.range(3, 5), path)

@@ -1,5 +1,6 @@
 """Flight cleansing and the curated join on small rows built here (all values are invented)."""
 
+from tarmac.plans import flights as plans
 from tarmac.plans.flights import FLIGHT_COLUMNS, WEATHER_COLUMNS, cleanse_flights, curated_flights, feature_table, flight_features
 
 
@@ -115,3 +116,20 @@ def test_repeated_input_rows_do_not_multiply_in_the_weather_join(spark, tables):
     flights_, weather, *dims = (load(spark, tables, n) for n in ("flight_history", "weather_history", "airport_master", "carrier_master"))
     once = curated_flights(flights_, weather, *dims, dedupe=False).count()
     assert curated_flights(many(flights_), many(weather), *dims, dedupe=False).count() == once
+
+
+def counted_flights(spark):
+    """Two flights in an hour with three different readings, of which one is empty, and one flight without weather."""
+    flights = [dict(ROUTE, origin_airport_cd=o, dest_airport_cd="BBB", crs_dep_tm="850", dep_delay_15=d) for o, d in (("AAA", "1.00"), ("AAA", "0.00"), ("ZZZ", "1.00"))]
+    hour = {"latitude": "25.5", "longitude": "-70.25", "month": "3", "day": "4", "time": "853"}
+    unread = {"wind_speed": "?", "sea_level_pressure": "?", "hourly_precip": "?"}
+    tables = frames(spark, flights, [hour, hour, dict(hour, wind_speed="7"), dict(hour, **unread)])
+    assert curated_flights(*tables).count() == 7
+    counted = curated_flights(*tables, counted=True)
+    assert counted.count() == 3
+    return counted
+
+
+def test_delay_rate_by_origin_counts_rows_without_listing_them(spark):
+    got = [tuple(r) for r in plans.delay_rate_by_origin(counted_flights(spark)).collect()]
+    assert got == [("AAA", "Alpha", 6, 3, 0.5), ("ZZZ", None, 1, 1, 1.0)]

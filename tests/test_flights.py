@@ -133,3 +133,8 @@ def counted_flights(spark):
 def test_delay_rate_by_origin_counts_rows_without_listing_them(spark):
     got = [tuple(r) for r in plans.delay_rate_by_origin(counted_flights(spark)).collect()]
     assert got == [("AAA", "Alpha", 6, 3, 0.5), ("ZZZ", None, 1, 1, 1.0)]
+
+
+def test_delay_rate_by_route_counts_rows_without_listing_them(spark):
+    got = [tuple(r) for r in plans.delay_rate_by_route(counted_flights(spark)).collect()]
+    assert got == [("AAA", "BBB", 6, 3, 0.5), ("ZZZ", "BBB", 1, 1, 1.0)]

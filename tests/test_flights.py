@@ -143,3 +143,8 @@ def test_delay_rate_by_route_counts_rows_without_listing_them(spark):
 def test_weather_match_rate_counts_rows_without_listing_them(spark):
     got = sorted(tuple(r) for r in plans.weather_match_rate(counted_flights(spark)).collect())
     assert got == [("AAA", 6, 4, 4 / 6), ("ZZZ", 1, 0, 0.0)]
+
+
+def test_delay_rate_by_hour_counts_rows_without_listing_them(spark):
+    got = [tuple(r) for r in plans.delay_rate_by_hour(counted_flights(spark)).collect()]
+    assert got == [(9.0, "C1", "One", 7, 4, 4 / 7)]

@@ -148,3 +148,24 @@ def test_weather_match_rate_counts_rows_without_listing_them(spark):
 def test_delay_rate_by_hour_counts_rows_without_listing_them(spark):
     got = [tuple(r) for r in plans.delay_rate_by_hour(counted_flights(spark)).collect()]
     assert got == [(9.0, "C1", "One", 7, 4, 4 / 7)]
+
+
+def test_features_are_counted_as_they_are_listed(spark):
+    flights = [dict(ROUTE, month=m, origin_airport_cd="AAA", dest_airport_cd="BBB", crs_dep_tm="850", dep_delay_15=d)
+               for m, d in (("3", "1.00"), ("03", "1.00"), ("3", "0.00"), ("4", "0.00"))]
+    hour = {"latitude": "25.5", "longitude": "-70.25", "day": "4", "time": "853", "sea_level_pressure": "29.9"}
+    tables = frames(spark, flights, [dict(hour, month=m, wind_speed=w) for m, w in (("3", "7"), ("03", "7"), ("03", "8"), ("3", "9"), ("4", "7"))])
+    listed = flight_features(*tables)
+    assert listed.count() == 6
+    for columns in (["dep_delay_15", "flight_dep_hour"], ["wind_speed"], ["flight_month", "dep_delay_15", "wind_speed"]):
+        want = {tuple(r)[:-1]: r[-1] for r in listed.groupBy(*columns).count().collect()}
+        for most in (0, 100):
+            counted = flight_features(*tables, max_broadcast_rows=most, counted=columns)
+            assert {tuple(r)[:-1]: r[-1] for r in counted.groupBy(*columns).sum("n_rows").collect()} == want
+
+
+def test_accuracy_of_counted_rows(spark):
+    from tarmac.models.forest import accuracy
+
+    df = spark.createDataFrame([(1.0, 1.0, 3), (0.0, 1.0, 1)], "y double, prediction double, n_rows long")
+    assert tuple(accuracy(df, "y", n_rows="n_rows").first()) == (4, 0.75, 0.25)

@@ -1,6 +1,7 @@
 """As-of joins and the weather known at departure, against a search through all readings."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,14 @@ def test_clocks_and_dates_that_are_not_real(spark):
     assert got == [17927 * 1440 + 5, None, None, None, None, None, 1500, None, None, None]
 
 
+def test_filtered_minutes_are_compiled(spark, scratch, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which takes many times as long."""
+    spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in "ymdt"]).write.parquet(f"{scratch}/texts")
+    spark.read.parquet(f"{scratch}/texts").select(minute_number(*"ymdt").alias("minute")).where("minute is not null").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_best_reading_of_a_minute(spark):
     flight = ("2019", "3", "1", "30", "AA", "XYZ", "ABC", "1.00")
     flights = spark.createDataFrame([flight, flight], "year string, month string, day_of_month string, crs_dep_tm string, carrier_cd string, "

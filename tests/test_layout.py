@@ -34,6 +34,16 @@ def test_readers_find_whole_versions_only(spark, scratch):
     assert spark.table("layout_test.numbers").count() == 42 == stored_rows(spark, root)
 
 
+def test_joined_rows_need_no_sort_to_be_stored_by_month(spark, tables, capsys):
+    raw = [spark.read.parquet(f"{tables}/{t}.parquet") for t in ("flight_history", "weather_history", "airport_master", "carrier_master")]
+    rows = refresh.curated_flights(*raw, max_broadcast_rows=0, by_month=True)
+    rows.sortWithinPartitions(refresh.MONTH).explain()
+    above, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Sort [" not in above
+    whole = refresh.curated_flights(*raw).withColumn(refresh.MONTH, refresh.month_number("flight_month"))
+    assert rows.exceptAll(whole).isEmpty() and rows.count() == whole.count()
+
+
 def test_a_refresh_leaves_other_months_alone(spark, tables, scratch):
     flights, weather, airports, carriers = (load(spark, tables, t) for t in ("flight_history", "weather_history", "airport_master", "carrier_master"))
     late = F.col("month") == "12"
